@@ -110,25 +110,21 @@ def _once_with_row(df: DataFrame, key: str, fields: list[str], weight=None) -> D
     return agg.where(F.col("n") == 1).select("key", *[F.col(f"row.{c}").alias(c) for c in fields])
 
 
-def name_joined(tables: SourceTables) -> DataFrame:
-    """Register and spans joined on the normalised name, unique keys only."""
-    side = register_name_side(latest_register(tables.register))
+def name_joined(latest: DataFrame, spans: DataFrame) -> DataFrame:
+    """Latest register rows and spans joined on the normalised name, unique keys only."""
+    side = register_name_side(latest)
     left = _once_with_row(side, "key", _REGISTER_FIELDS, F.col("weight"))
-    right = _once_with_row(tables.spans, "name", ["number", "years", "life"])
+    right = _once_with_row(spans, "name", ["number", "years", "life"])
     return left.join(right, "key", "inner").withColumnRenamed("key", "name")
 
 
-def integrate_sources(tables: SourceTables) -> DataFrame:
-    """Merge register, spans and life records through two validated 1:1 joins.
-
-    Only keys occurring exactly once on each side take part, so no row ever
-    multiplies. Texts are carried unchanged; no date is parsed here.
-    """
-    named = name_joined(tables)
+def integrate_latest(latest: DataFrame, spans: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge the register's current state with spans and life records (see :func:`integrate_sources`)."""
+    named = name_joined(latest, spans)
     left = _once_with_row(
         named, "number", ["name", "party", "canton", "sex", "elected", "retired", "first_day", "years", "life"]
     )
-    right = _once_with_row(tables.records, "number", ["born", "died"])
+    right = _once_with_row(records, "number", ["born", "died"])
     joined = left.join(right, "key", "inner")
     return joined.select(
         F.col("key").alias("number"),
@@ -146,6 +142,15 @@ def integrate_sources(tables: SourceTables) -> DataFrame:
     )
 
 
+def integrate_sources(tables: SourceTables) -> DataFrame:
+    """Merge register, spans and life records through two validated 1:1 joins.
+
+    Only keys occurring exactly once on each side take part, so no row ever
+    multiplies. Texts are carried unchanged; no date is parsed here.
+    """
+    return integrate_latest(latest_register(tables.register), tables.spans, tables.records)
+
+
 def parsed_people(integrated: DataFrame, as_of: dt.date) -> DataFrame:
     """Integrated rows with every field parsed and the reasons, if any, to exclude them.
 
