@@ -144,12 +144,14 @@ QUARANTINE_SCHEMA = "name string, recorded_at timestamp_ntz, column_name string,
 
 def read_outputs(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
     """Rows written by a stream below ``folder``, without the batch id."""
+    empty = spark.createDataFrame([], ddl)
     try:
-        return spark.read.schema(ddl).parquet(folder)
+        # Partition discovery would add batch_id; keep only the declared columns.
+        return spark.read.schema(ddl).parquet(folder).select(*empty.columns)
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return spark.createDataFrame([], ddl)
+        return empty
 
 
 __all__ = [
