@@ -145,3 +145,7 @@ def tenure_by_party(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 def roster_frequency_profile(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return A.roster_frequency_profile(roster(spark, tables_dir, as_of))
+
+
+def seats_by_region_per_year(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return A.seats_by_region_per_year(roster(spark, tables_dir, as_of))

@@ -226,3 +226,8 @@ def parse_life_span(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF):
     return W.parse_life_span(read_sources(spark, tables_dir).spans, as_of)
 
 
+
+
+def roster_exclusions(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF):
+    """Merged people left out of the roster, one row per person and failed rule."""
+    return excluded_people(parsed_people(_integrate(read_sources(spark, tables_dir)), as_of))

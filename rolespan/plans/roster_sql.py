@@ -249,3 +249,34 @@ UNION ALL SELECT 'sex', sex, count(*) FROM roster GROUP BY 2
 UNION ALL SELECT 'region', region, count(*) FROM roster GROUP BY 2
 UNION ALL SELECT 'election_month', month(elected)::VARCHAR, count(*) FROM roster GROUP BY 2
 UNION ALL SELECT 'birth_month', month(born)::VARCHAR, count(*) FROM roster GROUP BY 2"""
+
+SEATS_BY_REGION_PER_YEAR_SQL = ROSTER_CTE + """
+SELECT p.year, r.region, count(*) AS count
+FROM panel p JOIN roster r ON r.entity_id = p.entity_id GROUP BY p.year, r.region"""
+
+
+def _reason(cond: str, label: str) -> str:
+    return f"CASE WHEN {cond} THEN '{label}' END"
+
+
+_REASONS = ", ".join(
+    [
+        _reason(f"{t}_text IS NOT NULL AND {c} IS NULL", f"invalid_date:{t}")
+        for c, t in [("elected", "elected"), ("ended", "retired"), ("started", "first_day"), ("born", "born"), ("died", "died")]
+    ]
+    + [
+        _reason("first_year IS NULL OR last_year IS NULL", "invalid_span:years"),
+        _reason("birth_year IS NULL OR last_life_year IS NULL", "invalid_span:life"),
+        _reason(
+            f"greatest(first_year, last_year, birth_year, last_life_year) > {AS_OF_YEAR}", "span_after_as_of"
+        ),
+        _reason("born_text IS NULL", "missing_date:born"),
+        _reason("elected_text IS NULL", "missing_date:elected"),
+        _reason("born > elected", "born_after_elected"),
+        _reason(f"elected > coalesce(ended, {AS_OF})", "ended_before_elected"),
+    ]
+)
+
+ROSTER_EXCLUSIONS_SQL = ROSTER_CTE + f"""
+, reasons AS (SELECT number, name, list_filter([{_REASONS}], lambda x: x IS NOT NULL) AS rs FROM spanned)
+SELECT number, name, unnest(rs) AS reason FROM reasons WHERE len(rs) > 0"""

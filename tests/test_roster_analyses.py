@@ -11,6 +11,7 @@ import os
 import pytest
 
 from rolespan.jobs import roster_jobs as J
+from rolespan.jobs import source_jobs as S
 from rolespan.plans import roster_sql as Q
 from tests.conftest import data_root
 from tests.helpers import assert_columns, assert_same_rows, duck
@@ -45,6 +46,8 @@ CASES = {
     "entries_and_exits_per_year": (J.entries_and_exits_per_year, Q.ENTRIES_AND_EXITS_PER_YEAR_SQL),
     "tenure_by_party": (J.tenure_by_party, Q.TENURE_BY_PARTY_SQL),
     "roster_frequency_profile": (J.roster_frequency_profile, Q.ROSTER_FREQUENCY_PROFILE_SQL),
+    "seats_by_region_per_year": (J.seats_by_region_per_year, Q.SEATS_BY_REGION_PER_YEAR_SQL),
+    "roster_exclusions": (S.roster_exclusions, Q.ROSTER_EXCLUSIONS_SQL),
 }
 
 ORDERED = {
