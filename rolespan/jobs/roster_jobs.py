@@ -143,6 +143,10 @@ def tenure_by_party(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return A.tenure_by_party(roster(spark, tables_dir, as_of))
 
 
+def tenure_by_region(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return A.tenure_by_region(roster(spark, tables_dir, as_of))
+
+
 def roster_frequency_profile(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return A.roster_frequency_profile(roster(spark, tables_dir, as_of))
 

@@ -232,20 +232,29 @@ def entries_and_exits_per_year(roster: DataFrame) -> DataFrame:
     )
 
 
-def tenure_by_party(roster: DataFrame) -> DataFrame:
+def tenure_by(roster: DataFrame, column: str) -> DataFrame:
+    """People, mean, longest and shortest days in office per value of ``column``, largest groups first."""
     days = days_between("closed", "started")
     return (
-        roster.groupBy("party")
+        roster.groupBy(column)
         .agg(
             F.count(F.lit(1)).alias("people"),
             _r(F.avg(days)).alias("mean_days"),
             F.max(days).alias("max_days"),
             F.min(days).alias("min_days"),
         )
-        .orderBy(F.desc("people"), F.asc_nulls_last("party"))
+        .orderBy(F.desc("people"), F.asc_nulls_last(column))
     )
 
 
+def tenure_by_party(roster: DataFrame) -> DataFrame:
+    return tenure_by(roster, "party")
+
+
+def tenure_by_region(roster: DataFrame) -> DataFrame:
+    return tenure_by(roster, "region")
+
+
 def roster_frequency_profile(roster: DataFrame) -> DataFrame:
     """Every categorical frequency table of the roster, stacked, in one shuffle."""
     return stacked_frequencies(

@@ -238,10 +238,17 @@ ENTRIES_AND_EXITS_PER_YEAR_SQL = ROSTER_CTE + """
 )
 SELECT year, sum(entry)::BIGINT AS entries, sum(exit)::BIGINT AS exits FROM ev GROUP BY year ORDER BY year"""
 
-TENURE_BY_PARTY_SQL = ROSTER_CTE + f"""
-SELECT party, count(*) AS people, round(avg(date_diff('day', started, closed)), {R}) AS mean_days,
-  max(date_diff('day', started, closed)) AS max_days, min(date_diff('day', started, closed)) AS min_days
-FROM roster GROUP BY party ORDER BY people DESC, party ASC NULLS LAST"""
+def _tenure_by_sql(column: str) -> str:
+    days = "date_diff('day', started, closed)"
+    return ROSTER_CTE + f"""
+SELECT {column}, count(*) AS people, round(avg({days}), {R}) AS mean_days,
+  max({days}) AS max_days, min({days}) AS min_days
+FROM roster GROUP BY {column} ORDER BY people DESC, {column} ASC NULLS LAST"""
+
+
+TENURE_BY_PARTY_SQL = _tenure_by_sql("party")
+
+TENURE_BY_REGION_SQL = _tenure_by_sql("region")
 
 ROSTER_FREQUENCY_PROFILE_SQL = ROSTER_CTE + """
 SELECT 'party' AS dimension, party AS value, count(*) AS count FROM roster GROUP BY 2
