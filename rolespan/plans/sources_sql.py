@@ -106,6 +106,18 @@ SELECT i.number, {dmy_sql('i.retired_text')} AS register_end, {dmy_sql('r.in_off
 FROM integrated i JOIN life_records r ON r.number = i.number
 WHERE {dmy_sql('i.retired_text')} IS DISTINCT FROM {dmy_sql('r.in_office_until')}"""
 
+SWAPPED_RECORD_SUSPECTS_SQL = f"""WITH {INTEGRATED_CTE},
+people AS (
+  SELECT i.number, i.name, r.name AS records_name,
+    {dmy_sql('i.elected_text')} AS register_elected, {dmy_sql('r.elected')} AS records_elected,
+    {dmy_sql('i.retired_text')} AS register_end, {dmy_sql('r.in_office_until')} AS records_end
+  FROM integrated i JOIN life_records r ON r.number = i.number),
+misfit AS (SELECT * FROM people WHERE register_elected <> records_elected)
+SELECT a.number, CASE WHEN count(*) = 1 THEN min(b.number) END AS partner_number, count(*) AS candidates,
+  a.name, a.records_name, a.register_elected, a.records_elected, a.register_end, a.records_end
+FROM misfit a JOIN misfit b ON b.register_elected = a.records_elected AND b.records_elected = a.register_elected
+GROUP BY ALL"""
+
 NAME_SPELLING_MISMATCHES_SQL = """
 SELECT DISTINCT s.number, s.name AS spans_name, r.name AS records_name
 FROM office_spans s JOIN life_records r ON s.number = r.number WHERE s.name <> r.name"""

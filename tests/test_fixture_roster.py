@@ -167,3 +167,42 @@ def test_plans_have_no_cartesian_product_or_row_udf(spark):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "BatchEvalPython" not in plan
+
+
+def _with_record_elected(changes: dict[int, str]) -> list[tuple]:
+    return [r[:6] + (changes.get(r[0], r[6]),) + r[7:] for r in FX.RECORDS]
+
+
+def _brute_force_suspects(records: list[tuple]) -> dict[int, tuple]:
+    def day(text):
+        return dt.datetime.strptime(text, "%d.%m.%Y").date() if text else None
+
+    reg = {i + 1: day(r[3]) for i, r in enumerate(FX.REGISTER)}
+    rec = {r[0]: day(r[6]) for r in records}
+    people = [(n, reg[n], rec[n]) for n in reg if n in rec and reg[n] != rec[n]]
+    out = {}
+    for n, own, held in people:
+        partners = [m for m, m_own, m_held in people if m_own == held and m_held == own]
+        if partners:
+            out[n] = (partners[0] if len(partners) == 1 else None, len(partners))
+    return out
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {},
+        # People 1 and 4 hold each other's records; their numbers are not neighbours.
+        {1: "07.12.1853", 4: "16.11.1850"},
+        # Person 2, elected with person 1, also got a record from 7.12.1853: person 4 has two candidates.
+        {1: "07.12.1853", 2: "07.12.1853", 4: "16.11.1850"},
+        # A wrong date with no mirror is no swap.
+        {3: "09.12.2020"},
+    ],
+)
+def test_swapped_records_match_brute_force(spark, changes):
+    records = _with_record_elected(changes)
+    got = M.swapped_record_suspects(FX.tables(spark, records=records))
+    found = {r["number"]: (r["partner_number"], r["candidates"]) for r in got.collect()}
+    assert found == _brute_force_suspects(records)
+    assert bool(found) == (1 in changes and 4 in changes)

@@ -27,6 +27,7 @@ CASES = {
     "roster_quality_report": (S.roster_quality_report, Q.ROSTER_QUALITY_REPORT_SQL),
     "region_code_disagreements": (S.region_code_disagreements, Q.REGION_CODE_DISAGREEMENTS_SQL),
     "end_date_disagreements": (S.end_date_disagreements, Q.END_DATE_DISAGREEMENTS_SQL),
+    "swapped_record_suspects": (S.swapped_record_suspects, Q.SWAPPED_RECORD_SUSPECTS_SQL),
     "name_spelling_mismatches": (S.name_spelling_mismatches, Q.NAME_SPELLING_MISMATCHES_SQL),
     "normalized_name_matches": (S.normalized_name_matches, Q.NORMALIZED_NAME_MATCHES_SQL),
     "parse_register_dates": (S.parse_register_dates, Q.PARSE_REGISTER_DATES_SQL),
