@@ -13,6 +13,7 @@ from rolespan.plans import raw as W
 from rolespan.plans import register as G
 from rolespan.plans import rules
 from rolespan.plans.roster import (
+    INTEGRATED_COLUMNS,
     excluded_people,
     integrate_sources as _integrate,
     latest_register as _latest,
@@ -115,7 +116,9 @@ def build_roster(
         roster_from_parsed(parsed).write.mode("overwrite").parquet(f"{out}/roster")
         excluded_people(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
         M.join_key_report(tables).write.mode("overwrite").parquet(f"{out}/key_report")
-        rules.roster_quality_report(integrated, as_of, expected_open).write.mode("overwrite").parquet(
+        # The parsed rows carry the merged columns, so the rules read the cached rows again.
+        merged = parsed.select(*INTEGRATED_COLUMNS)
+        rules.roster_quality_report(merged, as_of, expected_open).write.mode("overwrite").parquet(
             f"{out}/quality_report"
         )
     finally:
