@@ -147,6 +147,10 @@ def tenure_by_region(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return A.tenure_by_region(roster(spark, tables_dir, as_of))
 
 
+def age_at_election_by_year(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return A.age_at_election_by_year(roster(spark, tables_dir, as_of))
+
+
 def roster_frequency_profile(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return A.roster_frequency_profile(roster(spark, tables_dir, as_of))
 

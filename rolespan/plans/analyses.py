@@ -255,6 +255,32 @@ def tenure_by_region(roster: DataFrame) -> DataFrame:
     return tenure_by(roster, "region")
 
 
+def age_at_election_by_year(roster: DataFrame) -> DataFrame:
+    """People elected, and their mean, oldest and youngest age at election, per election year.
+
+    Age is whole days from birth to election divided by 365, as in the age panel.
+    """
+    days = F.datediff("elected", "born")
+    return (
+        roster.groupBy(F.year("elected").cast("long").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("people"),
+            F.sum(days).alias("s"),
+            F.count(days).alias("n"),
+            F.max(days).alias("hi"),
+            F.min(days).alias("lo"),
+        )
+        .select(
+            "year",
+            "people",
+            _r(F.col("s") / (F.col("n") * DAYS_PER_YEAR)).alias("mean_age"),
+            _r(F.col("hi") / DAYS_PER_YEAR).alias("max_age"),
+            _r(F.col("lo") / DAYS_PER_YEAR).alias("min_age"),
+        )
+        .orderBy("year")
+    )
+
+
 def roster_frequency_profile(roster: DataFrame) -> DataFrame:
     """Every categorical frequency table of the roster, stacked, in one shuffle."""
     return stacked_frequencies(

@@ -180,6 +180,13 @@ SELECT year, make_date(year::INTEGER, 1, 1) AS year_date,
   round(min(age_days) / 365.0, {R}) AS min_age
 FROM panel GROUP BY year"""
 
+AGE_AT_ELECTION_BY_YEAR_SQL = ROSTER_CTE + f"""
+SELECT year(elected)::BIGINT AS year, count(*) AS people,
+  round(sum(date_diff('day', born, elected)) / (count(date_diff('day', born, elected)) * 365.0), {R}) AS mean_age,
+  round(max(date_diff('day', born, elected)) / 365.0, {R}) AS max_age,
+  round(min(date_diff('day', born, elected)) / 365.0, {R}) AS min_age
+FROM roster GROUP BY 1 ORDER BY 1"""
+
 AGE_PROFILE_SERIES_SQL = ROSTER_CTE + f"""
 , prof AS (
   SELECT year,

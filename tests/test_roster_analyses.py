@@ -46,6 +46,7 @@ CASES = {
     "entries_and_exits_per_year": (J.entries_and_exits_per_year, Q.ENTRIES_AND_EXITS_PER_YEAR_SQL),
     "tenure_by_party": (J.tenure_by_party, Q.TENURE_BY_PARTY_SQL),
     "tenure_by_region": (J.tenure_by_region, Q.TENURE_BY_REGION_SQL),
+    "age_at_election_by_year": (J.age_at_election_by_year, Q.AGE_AT_ELECTION_BY_YEAR_SQL),
     "roster_frequency_profile": (J.roster_frequency_profile, Q.ROSTER_FREQUENCY_PROFILE_SQL),
     "seats_by_region_per_year": (J.seats_by_region_per_year, Q.SEATS_BY_REGION_PER_YEAR_SQL),
     "roster_exclusions": (S.roster_exclusions, Q.ROSTER_EXCLUSIONS_SQL),
@@ -55,7 +56,7 @@ ORDERED = {
     "tenure_days", "count_by_party", "count_by_sex", "count_by_region", "count_by_election_month",
     "count_by_birth_month", "count_by_election_day", "election_days_per_year", "people_elected_per_year",
     "active_per_year", "entries_and_exits_per_year", "tenure_by_party",
-    "tenure_by_region",
+    "tenure_by_region", "age_at_election_by_year",
 }
 
 
