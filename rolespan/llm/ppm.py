@@ -1,10 +1,11 @@
 """Language-model scores by prediction by partial matching over bytes.
 
 A trie of byte contexts, up to ``ORDER`` bytes long, is counted over the training documents. To
-score a byte, the longest known context predicts it; if the byte never followed there, the
-model pays the escape probability (half a count for each distinct successor) and turns to the
-next shorter context, with all bytes excluded that the longer one had offered. Since the counts
-are fixed, the exclusions are too, and each context carries its constants ready-made.
+score a byte, the longest known context predicts it; if the byte hardly ever followed there, the
+model pays the escape probability (half a count for each known successor, and all counts of the
+rare ones) and turns to the next shorter context, with all bytes excluded that the longer one had
+offered. Since the counts are fixed, the exclusions are too, and each context carries its
+constants ready-made.
 
 Above the trie stands one adaptive context: where the last eight bytes occurred before in the
 same text, the byte that followed them is expected again. How far to trust it depends on how
@@ -36,6 +37,8 @@ from rolespan.llm.common import Lookup, hash_words, saved, texts
 
 ORDER = 5
 SHARE = 1 << 21
+# Bytes that followed a context fewer times than this leave it to the escape.
+MIN_USES = 3
 END = b"\n"
 END_CODE = np.uint64(0)
 # Taken from each count for bytes not seen yet.
@@ -93,6 +96,12 @@ def _low(values: np.ndarray, octets: int) -> np.ndarray:
     return values & np.uint64((1 << 8 * octets) - 1)
 
 
+def _counts_of(contexts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each context occurs, as counted for the byte strings one shorter than its successors."""
+    at = np.minimum(np.searchsorted(keys, contexts), len(keys) - 1)
+    return np.where(keys[at] == contexts, counts[at], 0.0)
+
+
 @dataclass
 class Level:
     """Contexts of one length: lookups and the constants of their symbols and escapes."""
@@ -116,29 +125,33 @@ class Trie:
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order].astype(np.float64)
             contexts, owner = np.unique(keys >> np.uint64(8), return_inverse=True)
-            total, distinct = np.bincount(owner, counts, len(contexts)), np.bincount(owner, minlength=len(contexts))
-            weight = np.log(total)
-            excluded = escape_excluded = np.zeros(len(contexts))
+            # what symbols that are too rare to be kept have taken from a context stays with its escape
+            known = np.bincount(owner, counts - DISCOUNT, len(contexts))
+            total = np.bincount(owner, counts, len(contexts))
+            excluded, escape_excluded = np.zeros(len(contexts)), np.zeros(len(contexts))
             if shorter is not None:
                 octets = len(self.levels)
-                s_keys, s_counts, s_contexts, s_total, s_distinct = shorter
-                offered = np.bincount(owner, s_counts[np.searchsorted(s_keys, _low(keys, octets))], len(contexts))
+                s_keys, s_counts, s_contexts, s_total, s_known = shorter
+                total = np.maximum(total, _counts_of(contexts, s_keys, s_counts))
+                offered = s_counts[np.searchsorted(s_keys, _low(keys, octets))]
                 parent = np.searchsorted(s_contexts, _low(contexts, octets - 1))
-                left, others = s_total[parent] - offered, s_distinct[parent] - distinct
-                excluded = np.log(np.maximum(left, 1))
-                escape_excluded = np.where(others > 0, np.log(np.maximum(others, 1) * DISCOUNT) - excluded, 0.0)
+                left = s_total[parent] - np.bincount(owner, offered, len(contexts))
+                escape = left - (s_known[parent] - np.bincount(owner, offered - DISCOUNT, len(contexts)))
+                excluded = np.log(np.maximum(left, DISCOUNT))
+                escape_excluded = np.where(left > 0, np.log(np.maximum(escape, DISCOUNT)) - excluded, 0.0)
+            weight = np.log(total)
             self.levels.append(
                 Level(
                     Lookup(keys),
                     np.log(counts - DISCOUNT),
                     np.log(counts - DISCOUNT) - weight[owner],
                     Lookup(contexts),
-                    np.log(distinct * DISCOUNT) - weight,
+                    np.log(total - known) - weight,
                     excluded,
                     escape_excluded,
                 )
             )
-            shorter = keys, counts, contexts, total, distinct
+            shorter = keys, counts, contexts, total, known
         self.unseen = -math.log(max(1, 256 - (len(levels[0][0]) if levels else 0)))
 
     def scores(self, found: np.ndarray) -> np.ndarray:
@@ -226,7 +239,10 @@ def corpus_counts(docs: DataFrame, order: int) -> DataFrame:
 
 
 def build_trie(counts: DataFrame, order: int, share: int = SHARE) -> Trie:
-    """The context model of the byte counts (code, n), without contexts below one part in ``share``."""
+    """The context model of the byte counts (code, n).
+
+    Left out is what occurs fewer than MIN_USES times, or less than once in ``share`` bytes.
+    """
     total = counts.agg(F.sum("n")).first()[0] or 0
     lengths = F.explode(F.sequence(F.lit(1), F.lit(order + 1))).alias("octets")
     mask = F.expr("shiftleft(1L, octets * 8) - 1")
@@ -234,7 +250,7 @@ def build_trie(counts: DataFrame, order: int, share: int = SHARE) -> Trie:
         counts.select("code", "n", lengths)
         .groupBy("octets", F.col("code").bitwiseAND(mask).alias("gram"))
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") * share >= F.lit(total))
+        .where((F.col("n") * share >= F.lit(total)) & ((F.col("octets") == 1) | (F.col("n") >= MIN_USES)))
         .toArrow()  # at most ``share`` rows per length
     )
     octets, gram, n = (found[c].to_numpy() for c in ("octets", "gram", "n"))
