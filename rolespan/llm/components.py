@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rolespan.llm.common import saved
@@ -17,19 +17,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger neighbours to its
     smallest neighbour, then its smaller ones. Links never grow in number, and all end up as
-    stars around the smallest node of their component after few rounds.
+    stars around the smallest node of their component after few rounds. Smallest neighbours are
+    aggregated before they are joined to the links, so a node with very many links is no single
+    task's work. Links with a null end are ignored.
     """
-    links = links.toDF("u", "v").where("u != v")
-    links = saved(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    links = links.toDF("a", "b").where("a != b")
+    links = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before = None
     while (now := _fingerprint(links)) != before:
         before = now
         # larger neighbours of each node go to the smallest of its neighbours and itself
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = F.least(F.min("v").over(Window.partitionBy("u")), F.col("u"))
-        large = both.withColumn("m", least).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = links.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("least"))
+        low = links.join(least, "v", "left").select("u", F.coalesce("least", "v").alias("v")).distinct()
         # smaller neighbours of each node, and the node itself, go to the smallest of them
-        low = large.where("u != v").distinct().withColumn("m", F.min("v").over(Window.partitionBy("u")))
-        small = low.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
-        links = saved(small.where("u != v").distinct())
+        least = low.groupBy("u").agg(F.min("v").alias("least"))
+        others = low.join(least, "u").where("v != least").select("v", "least")
+        links = saved(least.union(others).toDF("u", "v").distinct())
     return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
