@@ -22,6 +22,7 @@ empty result.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -129,7 +130,7 @@ def repeated_suffixes(docs: DataFrame, window: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict(dict(zip(("part", "settled", "ids", "sizes", "codes"), map(list, columns))))
 
     def merge(leaves: pa.Table) -> pa.Table:
-        """Settles the open leaves of one group; returns all settled ones by document."""
+        """Settles the open leaves of one group; returns all settled ones, packed by shares of the documents."""
         found: dict = {}
         for settled in (False, True):
             part = leaves.filter(pc.equal(leaves["settled"], settled)).combine_chunks()
@@ -141,15 +142,32 @@ def repeated_suffixes(docs: DataFrame, window: int) -> DataFrame:
             later = np.arange(len(codes)) if settled else deep_nodes(owners, codes)[1]
             for at in by_value(owners[later]):
                 found.setdefault(names[owners[later[at[0]]]], []).append(codes[later[at]].tobytes())
-        ids = pa.array(list(found), leaves.schema.field("ids").type.value_type)
+        shares: dict[int, list[tuple]] = {}
+        for name, own in found.items():
+            shares.setdefault(zlib.crc32(repr(name).encode()) % groups, []).append((name, b"".join(own)))
+        rows = [(part, *map(list, zip(*own))) for part, own in shares.items()]
+        of_id = leaves.schema.field("ids").type
+        types = {"part": pa.int64(), "ids": of_id, "codes": pa.list_(pa.binary())}
+        return pa.table({c: pa.array([r[i] for r in rows], t) for i, (c, t) in enumerate(types.items())})
+
+    def collect(shares: pa.Table) -> pa.Table:
+        """All codes of each document of one share of the documents."""
+        found: dict = {}
+        for ids, codes in zip(shares["ids"].to_pylist(), shares["codes"].to_pylist()):
+            for name, own in zip(ids, codes):
+                found.setdefault(name, []).append(own)
+        ids = pa.array(list(found), shares.schema.field("ids").type.value_type)
         return pa.table({"id": ids, "codes": pa.array([b"".join(c) for c in found.values()], pa.binary())})
 
+    # A document's repeats are found in many groups, so they travel in shares of many documents.
     return (
         docs.where("id is not null")
         .select("id", "body")
         .mapInArrow(deal, f"part long, settled boolean, ids array<{id_type}>, sizes array<long>, codes binary")
         .groupBy("part")
-        .applyInArrow(merge, f"id {id_type}, codes binary")
+        .applyInArrow(merge, f"part long, ids array<{id_type}>, codes array<binary>")
+        .groupBy("part")
+        .applyInArrow(collect, f"id {id_type}, codes binary")
     )
 
 
@@ -173,9 +191,7 @@ def remove_repeats(
 ) -> DataFrame:
     """One row per document: (id, the words that stay joined by one space, n_words, n_removed)."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
-    found = (
-        repeated_suffixes(rows, window).groupBy(F.col("id").alias("found_id")).agg(F.collect_list("codes").alias("codes"))
-    )
+    found = repeated_suffixes(rows, window).withColumnRenamed("id", "found_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +202,7 @@ def remove_repeats(
                     words = body.encode().split()
                     gone = np.zeros(len(words) + 1, np.int64)
                     if repeated:
-                        codes = np.frombuffer(b"".join(repeated), np.uint64)
+                        codes = np.frombuffer(repeated, np.uint64)
                         starts = np.flatnonzero(np.isin(suffixes([body], window)[0], codes))
                         gone[starts] += 1
                         np.subtract.at(gone, starts + window, 1)
