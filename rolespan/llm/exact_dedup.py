@@ -99,4 +99,4 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without later copies, all columns kept."""
     dropped = duplicate_groups(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("dropped"), "left_anti")
+    return docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")

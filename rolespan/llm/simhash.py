@@ -200,4 +200,4 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents without those that have a near duplicate of smaller id in their group."""
     groups = near_duplicate_groups(docs, id_col, text_col, **options)
     dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("dropped"))
-    return docs.join(dropped, docs[id_col] == F.col("dropped"), "left_anti")
+    return docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
