@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rolespan.functions._util import as_col
 
 # Day and month with one or two digits, a four-digit year.
-DMY_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+DMY_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 DMY_FORMAT = "d.M.yyyy"
 
 

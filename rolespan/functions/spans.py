@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rolespan.functions._util import as_col, literal_pattern
 
 EN_DASH = "–"
-INTEGER_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^[0-9]+\z"
 
 
 def _plain_integer(piece: Column) -> Column:
@@ -35,7 +35,7 @@ def span_bounds(text: Column | str, open_year: Column | int, sep: str = EN_DASH)
 def span_is_wellformed(text: Column | str, sep: str = EN_DASH) -> Column:
     """True when the text is digits, the separator, then digits or nothing. Null passes."""
     c = as_col(text)
-    pattern = "^[0-9]+" + literal_pattern(sep) + "[0-9]*$"
+    pattern = "^[0-9]+" + literal_pattern(sep) + r"[0-9]*\z"
     return c.isNull() | c.rlike(pattern)
 
 

@@ -39,7 +39,7 @@ def stacked_frequencies(df: DataFrame, dims: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def describe(values: Column, scale: float = 1.0, decimals: int | None = None) -> list[Column]:
+def describe(values: Column, scale: float = 1.0) -> list[Column]:
     """Aggregates summarising a numeric column, for one ``agg``.
 
     count of non-null values, null_count, mean, std (sample, null below two
@@ -52,8 +52,7 @@ def describe(values: Column, scale: float = 1.0, decimals: int | None = None) ->
     v = values
 
     def fin(c: Column) -> Column:
-        c = c / F.lit(scale) if scale != 1.0 else c.cast("double")
-        return F.round(c, decimals) if decimals is not None else c
+        return c / F.lit(scale) if scale != 1.0 else c.cast("double")
 
     q = F.percentile(v, [0.25, 0.5, 0.75])
     return [

@@ -18,15 +18,10 @@ from pyspark.sql import functions as F
 from rolespan.functions.dates import january_first
 from rolespan.operators.intervals import age_days_on_january_first, days_between, holds_on, yearly_panel
 from rolespan.operators.profile import describe, frequency, stacked_frequencies
-from rolespan.settings import RESULT_DECIMALS
 
 DAYS_PER_YEAR = 365.0
 
 
-def _r(c):
-    return F.round(c, RESULT_DECIMALS)
-
-
 def tenure_days(roster: DataFrame) -> DataFrame:
     """Days from first day to closed end, longest first, ties by entity_id."""
     return roster.select(
@@ -37,7 +32,7 @@ def tenure_days(roster: DataFrame) -> DataFrame:
 def describe_tenure(roster: DataFrame) -> DataFrame:
     """Summary statistics of days in office."""
     days = days_between("closed", "started")
-    return roster.agg(*describe(days, decimals=RESULT_DECIMALS))
+    return roster.agg(*describe(days))
 
 
 def tenure_since_election(roster: DataFrame) -> DataFrame:
@@ -86,7 +81,7 @@ def unrepresented_regions(roster: DataFrame, domain: DataFrame) -> DataFrame:
 def distinct_region_count(roster: DataFrame) -> DataFrame:
     """Distinct regions, a null region counting as one value."""
     return roster.agg(
-        (F.count_distinct("region") + F.max(F.col("region").isNull().cast("long"))).cast("long").alias("regions")
+        (F.count_distinct("region") + F.coalesce(F.max(F.col("region").isNull().cast("long")), F.lit(0))).alias("regions")
     )
 
 
@@ -111,7 +106,7 @@ def age_panel(roster: DataFrame) -> DataFrame:
         "entity_id",
         "year",
         january_first("year").alias("year_date"),
-        _r(F.col("age_days") / DAYS_PER_YEAR).alias("age"),
+        (F.col("age_days") / DAYS_PER_YEAR).alias("age"),
     )
 
 
@@ -129,9 +124,9 @@ def age_profile_by_year(roster: DataFrame) -> DataFrame:
         .select(
             "year",
             january_first("year").alias("year_date"),
-            _r(F.col("s") / (F.col("n") * DAYS_PER_YEAR)).alias("mean_age"),
-            _r(F.col("hi") / DAYS_PER_YEAR).alias("max_age"),
-            _r(F.col("lo") / DAYS_PER_YEAR).alias("min_age"),
+            (F.col("s") / (F.col("n") * DAYS_PER_YEAR)).alias("mean_age"),
+            (F.col("hi") / DAYS_PER_YEAR).alias("max_age"),
+            (F.col("lo") / DAYS_PER_YEAR).alias("min_age"),
         )
     )
 
@@ -147,7 +142,7 @@ def age_profile_series(roster: DataFrame) -> DataFrame:
 
 def describe_age(roster: DataFrame) -> DataFrame:
     """Summary statistics of age over all person-years."""
-    return _age_days_panel(roster).agg(*describe(F.col("age_days"), scale=DAYS_PER_YEAR, decimals=RESULT_DECIMALS))
+    return _age_days_panel(roster).agg(*describe(F.col("age_days"), scale=DAYS_PER_YEAR))
 
 
 def approx_age_quartiles(roster: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -161,9 +156,9 @@ def approx_age_quartiles(roster: DataFrame, accuracy: int = 10000) -> DataFrame:
         _age_days_panel(roster)
         .agg(q.alias("q"), F.min("age_days").alias("lo"), F.max("age_days").alias("hi"))
         .select(
-            *[_r(F.col("q")[i] / DAYS_PER_YEAR).alias(n) for i, n in enumerate(["q25", "median", "q75"])],
-            _r(F.col("lo") / DAYS_PER_YEAR).alias("min"),
-            _r(F.col("hi") / DAYS_PER_YEAR).alias("max"),
+            *[(F.col("q")[i] / DAYS_PER_YEAR).alias(n) for i, n in enumerate(["q25", "median", "q75"])],
+            (F.col("lo") / DAYS_PER_YEAR).alias("min"),
+            (F.col("hi") / DAYS_PER_YEAR).alias("max"),
         )
     )
 
@@ -239,7 +234,7 @@ def tenure_by(roster: DataFrame, column: str) -> DataFrame:
         roster.groupBy(column)
         .agg(
             F.count(F.lit(1)).alias("people"),
-            _r(F.avg(days)).alias("mean_days"),
+            (F.avg(days)).alias("mean_days"),
             F.max(days).alias("max_days"),
             F.min(days).alias("min_days"),
         )
@@ -273,9 +268,9 @@ def age_at_election_by_year(roster: DataFrame) -> DataFrame:
         .select(
             "year",
             "people",
-            _r(F.col("s") / (F.col("n") * DAYS_PER_YEAR)).alias("mean_age"),
-            _r(F.col("hi") / DAYS_PER_YEAR).alias("max_age"),
-            _r(F.col("lo") / DAYS_PER_YEAR).alias("min_age"),
+            (F.col("s") / (F.col("n") * DAYS_PER_YEAR)).alias("mean_age"),
+            (F.col("hi") / DAYS_PER_YEAR).alias("max_age"),
+            (F.col("lo") / DAYS_PER_YEAR).alias("min_age"),
         )
         .orderBy("year")
     )

@@ -50,17 +50,11 @@ def committed_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None else row[0]
 
 
-def _commit(spark: SparkSession, root: str, version: int, note: str) -> None:
-    row = spark.createDataFrame([(version, note)], "version long, note string")
+def _commit(spark: SparkSession, root: str, version: int, as_of: dt.date, note: str) -> None:
+    row = spark.createDataFrame([(version, as_of, note)], "version long, as_of date, note string")
     row.write.mode("overwrite").parquet(f"{root}/_commits/v={version}")
 
 
-def _write_version(spark, root, version, state, roster, note) -> None:
-    state.write.mode("overwrite").parquet(f"{root}/state/v={version}")
-    roster.write.mode("overwrite").parquet(f"{root}/roster/v={version}")
-    _commit(spark, root, version, note)
-
-
 def read_roster(spark: SparkSession, root: str) -> DataFrame:
     v = committed_version(spark, root)
     if v is None:
@@ -82,7 +76,7 @@ def create_roster_table(
     state = spark.read.parquet(f"{root}/state/v=0")
     roster = roster_from_parsed(parsed_people(integrate_latest(_latest_from_state(state), spans, records), as_of))
     roster.write.mode("overwrite").parquet(f"{root}/roster/v=0")
-    _commit(spark, root, 0, "create")
+    _commit(spark, root, 0, as_of, "create")
     return read_roster(spark, root)
 
 
@@ -95,14 +89,19 @@ def merge_register_batch(
     as_of: dt.date = DEFAULT_AS_OF,
     note: str = "merge",
 ) -> DataFrame:
-    """Merge a batch of register captures into the roster table; return the new roster."""
+    """Merge a batch of register captures into the roster table; return the new roster.
+
+    On another ``as_of`` than the table's, every open term closes anew, so all people are rebuilt.
+    """
     v = committed_version(spark, root)
     if v is None:
         return create_roster_table(spark, root, batch, spans, records, as_of)
     old_state = spark.read.parquet(f"{root}/state/v={v}")
     old_roster = spark.read.parquet(f"{root}/roster/v={v}")
     batch_state = version_state(batch, KEY, VERSION, REGISTER_VALUE_COLUMNS)
-    touched = batch.select(reorder_name(KEY).alias("key")).distinct()
+    same_day = spark.read.parquet(f"{root}/_commits").where((F.col("version") == v) & (F.col("as_of") == F.lit(as_of)))
+    changed = old_state.select(KEY).union(batch.select(KEY)) if same_day.isEmpty() else batch
+    touched = changed.select(reorder_name(KEY).alias("key")).distinct()
 
     state = merge_version_states(old_state, batch_state, KEY)
     nxt = v + 1
@@ -117,5 +116,5 @@ def merge_register_batch(
     )
     kept = old_roster.join(touched, old_roster["name"] == touched["key"], "left_anti")
     kept.unionByName(rebuilt).write.mode("overwrite").parquet(f"{root}/roster/v={nxt}")
-    _commit(spark, root, nxt, note)
+    _commit(spark, root, nxt, as_of, note)
     return read_roster(spark, root)

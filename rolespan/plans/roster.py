@@ -118,13 +118,23 @@ def name_joined(latest: DataFrame, spans: DataFrame) -> DataFrame:
     return left.join(right, "key", "inner").withColumnRenamed("key", "name")
 
 
-def integrate_latest(latest: DataFrame, spans: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge the register's current state with spans and life records (see :func:`integrate_sources`)."""
+def integrate_latest(
+    latest: DataFrame, spans: DataFrame, records: DataFrame, record_fields: tuple[str, ...] = ()
+) -> DataFrame:
+    """Merge the register's current state with spans and life records (see :func:`integrate_sources`).
+
+    ``record_fields`` names further life-record columns to carry along, as ``records_<column>``.
+    """
     named = name_joined(latest, spans)
     left = _once_with_row(
         named, "number", ["name", "party", "canton", "sex", "elected", "retired", "first_day", "years", "life"]
     )
-    right = _once_with_row(records, "number", ["born", "died"])
+    carried = {f"records_{c}": F.col(c) for c in record_fields}
+    right = _once_with_row(
+        records.select("number", "born", "died", *[c.alias(n) for n, c in carried.items()]),
+        "number",
+        ["born", "died", *carried],
+    )
     joined = left.join(right, "key", "inner")
     return joined.select(
         F.col("key").alias("number"),
@@ -139,16 +149,18 @@ def integrate_latest(latest: DataFrame, spans: DataFrame, records: DataFrame) ->
         "life",
         F.col("born").alias("born_text"),
         F.col("died").alias("died_text"),
+        *carried,
     )
 
 
-def integrate_sources(tables: SourceTables) -> DataFrame:
+def integrate_sources(tables: SourceTables, record_fields: tuple[str, ...] = ()) -> DataFrame:
     """Merge register, spans and life records through two validated 1:1 joins.
 
     Only keys occurring exactly once on each side take part, so no row ever
-    multiplies. Texts are carried unchanged; no date is parsed here.
+    multiplies. Texts are carried unchanged; no date is parsed here. For ``record_fields`` see
+    :func:`integrate_latest`.
     """
-    return integrate_latest(latest_register(tables.register), tables.spans, tables.records)
+    return integrate_latest(latest_register(tables.register), tables.spans, tables.records, record_fields)
 
 
 def parsed_people(integrated: DataFrame, as_of: dt.date) -> DataFrame:
@@ -193,13 +205,15 @@ def parsed_people(integrated: DataFrame, as_of: dt.date) -> DataFrame:
     return df.select(
         "*",
         closed.alias("closed"),
-        int_range("first_year", "last_year").alias("active_years"),
         F.filter(F.array(*checks), lambda r: r.isNotNull()).alias("reasons"),
     )
 
 
 def roster_from_parsed(parsed: DataFrame) -> DataFrame:
-    """The valid people of :func:`parsed_people`, in the roster's columns."""
+    """The valid people of :func:`parsed_people`, in the roster's columns.
+
+    The years in office are listed here, after the filter: an excluded span may be endless.
+    """
     return parsed.where(F.size("reasons") == 0).select(
         F.col("number").alias("entity_id"),
         "name",
@@ -214,7 +228,7 @@ def roster_from_parsed(parsed: DataFrame) -> DataFrame:
         "died",
         "first_year",
         "last_year",
-        "active_years",
+        int_range("first_year", "last_year").alias("active_years"),
         "last_life_year",
     )
 

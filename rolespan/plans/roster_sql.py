@@ -9,11 +9,10 @@ Spark side uses mergeable aggregates.
 
 from __future__ import annotations
 
-from rolespan.settings import DEFAULT_AS_OF, RESULT_DECIMALS
+from rolespan.settings import DEFAULT_AS_OF
 
 AS_OF = f"DATE '{DEFAULT_AS_OF.isoformat()}'"
 AS_OF_YEAR = DEFAULT_AS_OF.year
-R = RESULT_DECIMALS
 
 
 def dmy_sql(text: str) -> str:
@@ -170,29 +169,29 @@ ACTIVE_PER_YEAR_BY_PARTY_SQL = ROSTER_CTE + """
 SELECT year, party, count(*) AS count FROM panel GROUP BY year, party"""
 
 AGE_PANEL_SQL = ROSTER_CTE + f"""
-SELECT entity_id, year, make_date(year::INTEGER, 1, 1) AS year_date, round(age_days / 365.0, {R}) AS age
+SELECT entity_id, year, make_date(year::INTEGER, 1, 1) AS year_date, age_days / 365.0 AS age
 FROM panel"""
 
 AGE_PROFILE_BY_YEAR_SQL = ROSTER_CTE + f"""
 SELECT year, make_date(year::INTEGER, 1, 1) AS year_date,
-  round(sum(age_days) / (count(age_days) * 365.0), {R}) AS mean_age,
-  round(max(age_days) / 365.0, {R}) AS max_age,
-  round(min(age_days) / 365.0, {R}) AS min_age
+  sum(age_days) / (count(age_days) * 365.0) AS mean_age,
+  max(age_days) / 365.0 AS max_age,
+  min(age_days) / 365.0 AS min_age
 FROM panel GROUP BY year"""
 
 AGE_AT_ELECTION_BY_YEAR_SQL = ROSTER_CTE + f"""
 SELECT year(elected)::BIGINT AS year, count(*) AS people,
-  round(sum(date_diff('day', born, elected)) / (count(date_diff('day', born, elected)) * 365.0), {R}) AS mean_age,
-  round(max(date_diff('day', born, elected)) / 365.0, {R}) AS max_age,
-  round(min(date_diff('day', born, elected)) / 365.0, {R}) AS min_age
+  sum(date_diff('day', born, elected)) / (count(date_diff('day', born, elected)) * 365.0) AS mean_age,
+  max(date_diff('day', born, elected)) / 365.0 AS max_age,
+  min(date_diff('day', born, elected)) / 365.0 AS min_age
 FROM roster GROUP BY 1 ORDER BY 1"""
 
 AGE_PROFILE_SERIES_SQL = ROSTER_CTE + f"""
 , prof AS (
   SELECT year,
-    round(sum(age_days) / (count(age_days) * 365.0), {R}) AS mean_age,
-    round(max(age_days) / 365.0, {R}) AS max_age,
-    round(min(age_days) / 365.0, {R}) AS min_age
+    sum(age_days) / (count(age_days) * 365.0) AS mean_age,
+    max(age_days) / 365.0 AS max_age,
+    min(age_days) / 365.0 AS min_age
   FROM panel GROUP BY year
 )
 SELECT year, 'max' AS series, max_age AS value FROM prof
@@ -203,13 +202,13 @@ UNION ALL SELECT year, 'min', min_age FROM prof"""
 def _describe_sql(values: str, source: str, scale: str) -> str:
     return ROSTER_CTE + f"""
 SELECT count({values}) AS count, (count(*) - count({values}))::BIGINT AS null_count,
-  round(sum({values}) / count({values}) / {scale}, {R}) AS mean,
-  round(stddev_samp({values}) / {scale}, {R}) AS std,
-  round(min({values}) / {scale}, {R}) AS min,
-  round(quantile_cont({values}, 0.25) / {scale}, {R}) AS q25,
-  round(quantile_cont({values}, 0.5) / {scale}, {R}) AS median,
-  round(quantile_cont({values}, 0.75) / {scale}, {R}) AS q75,
-  round(max({values}) / {scale}, {R}) AS max
+  sum({values}) / count({values}) / {scale} AS mean,
+  stddev_samp({values}) / {scale} AS std,
+  min({values}) / {scale} AS min,
+  quantile_cont({values}, 0.25) / {scale} AS q25,
+  quantile_cont({values}, 0.5) / {scale} AS median,
+  quantile_cont({values}, 0.75) / {scale} AS q75,
+  max({values}) / {scale} AS max
 FROM {source}"""
 
 
@@ -248,7 +247,7 @@ SELECT year, sum(entry)::BIGINT AS entries, sum(exit)::BIGINT AS exits FROM ev G
 def _tenure_by_sql(column: str) -> str:
     days = "date_diff('day', started, closed)"
     return ROSTER_CTE + f"""
-SELECT {column}, count(*) AS people, round(avg({days}), {R}) AS mean_days,
+SELECT {column}, count(*) AS people, avg({days}) AS mean_days,
   max({days}) AS max_days, min({days}) AS min_days
 FROM roster GROUP BY {column} ORDER BY people DESC, {column} ASC NULLS LAST"""
 

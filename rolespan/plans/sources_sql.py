@@ -72,9 +72,10 @@ FROM latest WHERE NOT conflict AND (retired IS NULL OR {dmy_sql('retired')} IS N
 
 _CLOSED = f"(CASE WHEN retired_text IS NULL THEN {AS_OF} ELSE {dmy_sql('retired_text')} END)"
 _OPEN_COUNT = f"SELECT 'open_count' AS rule, count(*) FILTER (WHERE retired_text IS NULL) AS observed, {DEFAULT_EXPECTED_OPEN}::BIGINT AS expected FROM integrated"
+_NULL_END = _OPEN_COUNT.replace("retired_text IS NULL", f"{dmy_sql('retired_text')} IS NULL")
 _NOT_NULL = f"SELECT 'closed_not_null', count(*) FILTER (WHERE {_CLOSED} IS NULL), 0::BIGINT FROM integrated"
 _END_AFTER = (
-    f"SELECT 'end_after_election', count(*) FILTER (WHERE {_CLOSED} < {dmy_sql('elected_text')}), 0::BIGINT FROM integrated"
+    f"SELECT 'end_after_election', count(*) FILTER (WHERE coalesce({dmy_sql('retired_text')}, {AS_OF}) < {dmy_sql('elected_text')}), 0::BIGINT FROM integrated"
 )
 _AFTER_BIRTH = (
     "SELECT 'election_after_birth', count(*) FILTER (WHERE "
@@ -91,7 +92,7 @@ CHECK_OPEN_COUNT_SQL = _rules_sql(_OPEN_COUNT)
 CHECK_NOT_NULL_SQL = _rules_sql(_NOT_NULL)
 CHECK_END_AFTER_ELECTION_SQL = _rules_sql(_END_AFTER)
 CHECK_ELECTION_AFTER_BIRTH_SQL = _rules_sql(_AFTER_BIRTH)
-ROSTER_QUALITY_REPORT_SQL = _rules_sql(_OPEN_COUNT, _NOT_NULL, _END_AFTER, _AFTER_BIRTH)
+ROSTER_QUALITY_REPORT_SQL = _rules_sql(_NULL_END, _NOT_NULL, _END_AFTER, _AFTER_BIRTH)
 
 REGION_CODE_DISAGREEMENTS_SQL = f"""WITH {INTEGRATED_CTE},
 codes AS (SELECT canton AS label, min(code) AS code FROM canton_domain GROUP BY canton HAVING count(*) = 1)
@@ -107,15 +108,17 @@ FROM integrated i JOIN life_records r ON r.number = i.number
 WHERE {dmy_sql('i.retired_text')} IS DISTINCT FROM {dmy_sql('r.in_office_until')}"""
 
 SWAPPED_RECORD_SUSPECTS_SQL = f"""WITH {INTEGRATED_CTE},
-people AS (
-  SELECT i.number, i.name, r.name AS records_name,
+suspects AS (
+  SELECT i.number, i.name, r.name AS records_name, i.life, i.born_text, i.died_text,
     {dmy_sql('i.elected_text')} AS register_elected, {dmy_sql('r.elected')} AS records_elected,
     {dmy_sql('i.retired_text')} AS register_end, {dmy_sql('r.in_office_until')} AS records_end
-  FROM integrated i JOIN life_records r ON r.number = i.number),
-misfit AS (SELECT * FROM people WHERE register_elected <> records_elected)
-SELECT a.number, CASE WHEN count(*) = 1 THEN min(b.number) END AS partner_number, count(*) AS candidates,
-  a.name, a.records_name, a.register_elected, a.records_elected, a.register_end, a.records_end
-FROM misfit a JOIN misfit b ON b.register_elected = a.records_elected AND b.records_elected = a.register_elected
+  FROM integrated i JOIN life_records r ON r.number = i.number
+  WHERE {int_sql("split_part(i.life, '–', 1)")} <> year({dmy_sql('i.born_text')})
+    OR {int_sql("split_part(i.life, '–', -1)")} <> year({dmy_sql('i.died_text')}))
+SELECT a.number, CASE WHEN count(b.number) = 1 THEN min(b.number) END AS partner_number,
+  count(b.number) AS candidates, a.* EXCLUDE (number)
+FROM suspects a LEFT JOIN suspects b ON b.register_elected = a.records_elected
+  AND b.records_elected = a.register_elected AND a.register_elected <> a.records_elected
 GROUP BY ALL"""
 
 NAME_SPELLING_MISMATCHES_SQL = """

@@ -14,10 +14,6 @@ DEFAULT_AS_OF = dt.date(2026, 12, 31)
 # Number of open terms the roster rules expect before closing them.
 DEFAULT_EXPECTED_OPEN = 7
 
-# Doubles in job results are rounded to this many decimals, so that two
-# engines summing in a different order report the same value.
-RESULT_DECIMALS = 6
-
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster, as named by spark.checkpoint.dir.

@@ -63,7 +63,7 @@ def test_headcount_and_ages(roster):
     assert A.age_panel(roster).count() == 13
     prof = {r["year"]: r for r in A.age_profile_by_year(roster).collect()}
     assert len(prof) == 9
-    assert (prof[1851]["mean_age"], prof[1851]["max_age"], prof[1851]["min_age"]) == (50.868493, 54.865753, 46.871233)
+    assert (prof[1851]["mean_age"], prof[1851]["max_age"], prof[1851]["min_age"]) == pytest.approx((50.868493, 54.865753, 46.871233), abs=1e-6)
     assert A.age_profile_series(roster).count() == 27
 
 
@@ -169,40 +169,23 @@ def test_plans_have_no_cartesian_product_or_row_udf(spark):
         assert "BatchEvalPython" not in plan
 
 
-def _with_record_elected(changes: dict[int, str]) -> list[tuple]:
-    return [r[:6] + (changes.get(r[0], r[6]),) + r[7:] for r in FX.RECORDS]
-
-
-def _brute_force_suspects(records: list[tuple]) -> dict[int, tuple]:
-    def day(text):
-        return dt.datetime.strptime(text, "%d.%m.%Y").date() if text else None
-
-    reg = {i + 1: day(r[3]) for i, r in enumerate(FX.REGISTER)}
-    rec = {r[0]: day(r[6]) for r in records}
-    people = [(n, reg[n], rec[n]) for n in reg if n in rec and reg[n] != rec[n]]
-    out = {}
-    for n, own, held in people:
-        partners = [m for m, m_own, m_held in people if m_own == held and m_held == own]
-        if partners:
-            out[n] = (partners[0] if len(partners) == 1 else None, len(partners))
-    return out
+def _with_records_of(owners: dict[int, int]) -> list[tuple]:
+    """The life records, some numbers holding the dates of another person."""
+    rows = {r[0]: r for r in FX.RECORDS}
+    return [(n, r[1], *rows[owners.get(n, n)][2:]) for n, r in rows.items()]
 
 
 @pytest.mark.parametrize(
-    "changes",
+    ("owners", "partners"),
     [
-        {},
-        # People 1 and 4 hold each other's records; their numbers are not neighbours.
-        {1: "07.12.1853", 4: "16.11.1850"},
-        # Person 2, elected with person 1, also got a record from 7.12.1853: person 4 has two candidates.
-        {1: "07.12.1853", 2: "07.12.1853", 4: "16.11.1850"},
-        # A wrong date with no mirror is no swap.
-        {3: "09.12.2020"},
+        ({}, {}),
+        ({1: 4, 4: 1}, {1: (4, 1), 4: (1, 1)}),
+        ({1: 3, 3: 4, 4: 1}, {1: (None, 0), 3: (None, 0), 4: (None, 0)}),  # a ring
+        ({2: 5}, {2: (None, 0)}),  # one way
+        # People 1 and 2 were elected on one day, so person 4 has two candidates.
+        ({1: 4, 2: 4, 4: 1}, {1: (4, 1), 2: (4, 1), 4: (None, 2)}),
     ],
 )
-def test_swapped_records_match_brute_force(spark, changes):
-    records = _with_record_elected(changes)
-    got = M.swapped_record_suspects(FX.tables(spark, records=records))
-    found = {r["number"]: (r["partner_number"], r["candidates"]) for r in got.collect()}
-    assert found == _brute_force_suspects(records)
-    assert bool(found) == (1 in changes and 4 in changes)
+def test_records_of_other_people_are_suspected(spark, owners, partners):
+    got = M.swapped_record_suspects(FX.tables(spark, records=_with_records_of(owners)))
+    assert {r["number"]: (r["partner_number"], r["candidates"]) for r in got.collect()} == partners
