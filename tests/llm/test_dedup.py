@@ -87,20 +87,25 @@ def _filled(text: str | None) -> list[tuple[int, str]]:
     return [(i, x.strip(BLANK)) for i, x in enumerate((text or "").split("\n")) if x.strip(BLANK)]
 
 
+def _runs(lines: list[tuple[int, str]]) -> list[tuple[int, tuple[str, ...]]]:
+    """(start, lines) of every three lines, and of one or two with at least 50 words."""
+    cuts = [(at, tuple(x for _, x in lines[at : at + n])) for n in (1, 2, 3) for at in range(len(lines) - n + 1)]
+    return [(at, run) for at, run in cuts if len(run) == 3 or len(" ".join(run).split()) >= 50]
+
+
 def test_repeated_line_runs(spark):
     made = list(dict(rows()).items())  # one text per id
     first: dict = {}
     for i, text in sorted((r for r in made if r[0] is not None), key=lambda r: r[0]):
-        lines = _filled(text)
-        for at in range(len(lines) - 2):
-            first.setdefault(tuple(x for _, x in lines[at : at + 3]), (i, at))
+        for at, run in _runs(_filled(text)):
+            first.setdefault(run, (i, at))
     want = []
     for i, text in made:
         lines, gone = _filled(text), set()
-        for at in range(len(lines) - 2 if i is not None else 0):
-            owner, start = first[tuple(x for _, x in lines[at : at + 3])]
-            if owner != i or at >= start + 3:
-                gone |= {n for n, _ in lines[at : at + 3]}
+        for at, run in _runs(lines) if i is not None else []:
+            owner, start = first[run]
+            if owner != i or at >= start + len(run):
+                gone |= {n for n, _ in lines[at : at + len(run)]}
         every = (text or "").split("\n")
         want.append((i, "\n".join(x for n, x in enumerate(every) if n not in gone), len(every), len(gone)))
     assert any(w[3] for w in want)
@@ -108,6 +113,13 @@ def test_repeated_line_runs(spark):
     assert found(got, "doc_id", "text", "n_lines", "n_removed") == sorted(want, key=repr)
 
 
+def test_long_passages_on_one_or_two_lines_are_repeats(spark):
+    long, half, unspaced = " ".join(f"w{i}" for i in range(50)), " ".join(f"h{i}" for i in range(25)), "数据" * 25
+    made = [(1, long), (2, f"{half}\n{half}s"), (3, f"short\n{unspaced}"), (4, f" {long}"), (5, f"x\n{half}\n\n{half}s"), (6, unspaced), (7, half), (8, "short")]
+    got = dict(found(line_dedup.remove_repeated_runs(table(spark, made)), "doc_id", "text"))
+    assert got == dict(made) | {4: "", 5: "x\n", 6: ""}
+
+
 def test_repeated_passages(spark):
     made, first = rows(), {}
     split = [re.findall(f"[^{BLANK}]+", t or "") for _, t in made]
