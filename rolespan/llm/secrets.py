@@ -1,6 +1,6 @@
 """Finds secrets in texts: known forms by pattern, unknown ones by how random they look.
 
-Strings of 20 or more key characters are tested for randomness in the encoding that their
+Strings of 20 or more key characters, padding included, are tested for randomness in the encoding that their
 characters suggest (hex, base32 or base64):
 
 * chi-squared: are all letters of the alphabet equally frequent?
@@ -37,7 +37,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ["assign", "access", "hex", "random"]
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# '=' belongs to a string only as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
+CANDIDATE_SIZE = 20
 
 # Encodings by alphabet, smallest first, each with the chance that two letters of ordinary
 # writing in this alphabet are equal (from letter frequencies of European languages).
@@ -145,7 +147,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
             for text, spans in zip(bodies, known):
                 rows = [{"start": s, "kind": k, "end": e, "step": STEPS} for s, k, e in spans]
                 for m in CANDIDATE.finditer(text):
-                    if any(s <= m.start() and m.end() <= e for s, _, e in spans):
+                    if len(m[0]) < CANDIDATE_SIZE or any(s <= m.start() and m.end() <= e for s, _, e in spans):
                         continue
                     p = randomness(m[0])
                     if p is not None:
