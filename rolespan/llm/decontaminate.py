@@ -136,18 +136,21 @@ class Matcher:
         for (keys, owner, start), row in zip(self.tables, window_hashes(codes)):
             maybe = np.flatnonzero(self.sieve[row >> np.uint64(64 - SIEVE_BITS)])
             low, high = np.searchsorted(keys, row[maybe]), np.searchsorted(keys, row[maybe], "right")
-            for at, a, b in zip(maybe[high > low].tolist(), low[high > low], high[high > low]):
-                candidates.update((at - int(s), int(o)) for o, s in zip(owner[a:b], start[a:b]))
-        checked: dict = {}
-        for at, number in sorted(candidates):
+            met = high > low
+            text = np.searchsorted(begins, maybe[met], "right") - 1
+            within = maybe[met] - begins[text]
+            for t, at, a, b in zip(text.tolist(), within.tolist(), low[met], high[met]):
+                # a copy that lacks its first words would begin before its text
+                candidates.update((t, max(0, at - int(s)), int(o)) for o, s in zip(owner[a:b], start[a:b]))
+        checked = set()
+        for text, at, number in sorted(candidates):
             item = self.items[number]
-            text = int(np.searchsorted(begins, max(at, 0), "right")) - 1
             # a stretch of the text around the window, so shifted candidates of one passage share a check
-            block = max(at, 0) // item.size
-            if (number, block) in checked and checked[number, block] == text:
+            block = at // item.size
+            if (text, number, block) in checked:
                 continue
-            checked[number, block] = text
-            first = block * item.size - begins[text] - item.allowed
+            checked.add((text, number, block))
+            first = block * item.size - item.allowed
             edits = item.edits(texts[text][max(0, first) : first + 2 * item.size + 2 * item.allowed].tolist())
             if edits <= item.allowed:
                 out[text][item.key] = min(edits, out[text].get(item.key, edits))
