@@ -31,12 +31,15 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts of (id, text, ...) batches, a few rows at a time; a null text is empty."""
+def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids and texts of (id, text, ...) batches, a few rows at a time; a null text is empty.
+
+    Ids stay an Arrow column, so they keep their type even where all of them are null.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE_ROWS):
             part = batch.slice(at, SLICE_ROWS)
-            yield part.column(0).to_pylist(), [t or "" for t in part.column(1).to_pylist()]
+            yield part.column(0), [t or "" for t in part.column(1).to_pylist()]
 
 
 # Bytes that belong to words: all but ASCII white space; or letters and digits only, where

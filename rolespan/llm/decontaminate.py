@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from rolespan.llm.common import ALPHANUMERIC, SLICE_ROWS, hash_words
 
@@ -178,6 +179,7 @@ def find_items(
     """One row per document and item that it holds: (id, item, edits)."""
     id_type, item_type = (t.dataType.simpleString() for t in (docs.schema[id_col], items.schema[item_col]))
     schema = f"`{id_col}` {id_type}, `{item_col}` {item_type}, edits long"
+    types = [to_arrow_type(docs.schema[id_col].dataType), to_arrow_type(items.schema[item_col].dataType), pa.int64()]
     found = None
     for part in _passes(items.select(F.col(item_col).alias("key"), F.col(item_text_col).alias("text"))):
         shared = docs.sparkSession.sparkContext.broadcast(part)
@@ -190,7 +192,9 @@ def find_items(
                     held = matcher.find(rows.column(1).to_pylist())
                     hits = [(k, i, e) for k, h in zip(rows.column(0).to_pylist(), held) for i, e in h.items()]
                     if hits:
-                        yield pa.RecordBatch.from_pydict(dict(zip((id_col, item_col, "edits"), map(list, zip(*hits)))))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(c, t) for c, t in zip(zip(*hits), types)], [id_col, item_col, "edits"]
+                        )
 
         one = docs.select(id_col, text_col).mapInArrow(search, schema)
         found = one if found is None else found.unionByName(one)

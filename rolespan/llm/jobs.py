@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rolespan.llm import byte_bpe, decontaminate, exact_dedup, line_dedup, ppm, quality, repeats, secrets, simhash
-from rolespan.llm import word_pieces
+from rolespan.llm import byte_bpe, cap_filters, centroids, decontaminate, exact_dedup, line_dedup, ppm, quality
+from rolespan.llm import repeats, secrets, simhash, word_pieces
 from rolespan.llm.common import documents, fold
 from rolespan.sources.tables import read_table
 
@@ -93,3 +93,13 @@ def byte_bpe_encoding(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document that holds a benchmark item, with the least word edits between them."""
     return decontaminate.find_items(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector, its near duplicates and the group that they form."""
+    return cap_filters.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector, its cluster and squared distance, with the sums per cluster and over all."""
+    return centroids.cluster_report(*centroids.cluster(read_table(spark, tables_dir, "embeddings")))

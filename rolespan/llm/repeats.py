@@ -31,6 +31,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from rolespan.llm.common import SLICE_ROWS, hash_words, texts
 
@@ -111,6 +112,7 @@ def repeated_suffixes(docs: DataFrame, window: int) -> DataFrame:
     """(id, codes): suffix codes of documents (id, body) that a document of smaller id also has."""
     id_type = docs.schema["id"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    types = {"ids": pa.list_(to_arrow_type(docs.schema["id"].dataType))}
     groups = max(size // (6 * GROUP_SUFFIXES), docs.sparkSession.sparkContext.defaultParallelism)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,8 +128,8 @@ def repeated_suffixes(docs: DataFrame, window: int) -> DataFrame:
                 own, sizes = np.unique(owners[leaves], return_counts=True)
                 packed.append((int(group[leaves[0]]), settled, [names[o] for o in own], sizes, codes[leaves].tobytes()))
             for at in range(0, len(packed), 64):
-                columns = zip(*packed[at : at + 64])
-                yield pa.RecordBatch.from_pydict(dict(zip(("part", "settled", "ids", "sizes", "codes"), map(list, columns))))
+                columns = zip(("part", "settled", "ids", "sizes", "codes"), zip(*packed[at : at + 64]))
+                yield pa.RecordBatch.from_pydict({c: pa.array(values, types.get(c)) for c, values in columns})
 
     def merge(leaves: pa.Table) -> pa.Table:
         """Settles the open leaves of one group; returns all settled ones, packed by shares of the documents."""
@@ -176,7 +178,7 @@ def in_batches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple
     ids, parts, held = [], [], 0
     for keys, bodies in texts(batches):
         codes, prefixes, sizes = suffixes(bodies, window)
-        ids += keys
+        ids += keys.to_pylist()
         parts.append((sizes, codes, prefixes))
         held += len(codes)
         if held >= BATCH_SUFFIXES:
