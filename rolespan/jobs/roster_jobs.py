@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rolespan.plans import analyses as A
+from rolespan.plans import terms as D
 from rolespan.plans.roster import prepare_roster as _prepare
 from rolespan.settings import DEFAULT_AS_OF
 from rolespan.sources.tables import read_sources
@@ -157,3 +158,24 @@ def roster_frequency_profile(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 def seats_by_region_per_year(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return A.seats_by_region_per_year(roster(spark, tables_dir, as_of))
+
+
+def colleagues_in_office(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return D.colleagues_in_office(roster(spark, tables_dir, as_of))
+
+
+def unrepresented_periods(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    tables = read_sources(spark, tables_dir)
+    return D.unrepresented_periods(_prepare(tables, as_of), tables.domain, as_of)
+
+
+def tenure_survival(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return D.tenure_survival(roster(spark, tables_dir, as_of))
+
+
+def stay_outlook(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return D.stay_outlook(roster(spark, tables_dir, as_of))
+
+
+def party_composition_periods(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return D.party_composition_periods(roster(spark, tables_dir, as_of))

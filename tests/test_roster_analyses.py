@@ -13,6 +13,7 @@ import pytest
 from rolespan.jobs import roster_jobs as J
 from rolespan.jobs import source_jobs as S
 from rolespan.plans import roster_sql as Q
+from rolespan.plans import terms_sql as TQ
 from tests.conftest import data_root
 from tests.helpers import assert_columns, assert_same_rows, duck
 
@@ -49,6 +50,11 @@ CASES = {
     "age_at_election_by_year": (J.age_at_election_by_year, Q.AGE_AT_ELECTION_BY_YEAR_SQL),
     "roster_frequency_profile": (J.roster_frequency_profile, Q.ROSTER_FREQUENCY_PROFILE_SQL),
     "seats_by_region_per_year": (J.seats_by_region_per_year, Q.SEATS_BY_REGION_PER_YEAR_SQL),
+    "colleagues_in_office": (J.colleagues_in_office, TQ.COLLEAGUES_IN_OFFICE_SQL),
+    "unrepresented_periods": (J.unrepresented_periods, TQ.UNREPRESENTED_PERIODS_SQL),
+    "tenure_survival": (J.tenure_survival, TQ.TENURE_SURVIVAL_SQL),
+    "stay_outlook": (J.stay_outlook, TQ.STAY_OUTLOOK_SQL),
+    "party_composition_periods": (J.party_composition_periods, TQ.PARTY_COMPOSITION_PERIODS_SQL),
     "roster_exclusions": (S.roster_exclusions, Q.ROSTER_EXCLUSIONS_SQL),
 }
 
