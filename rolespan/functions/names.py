@@ -35,3 +35,18 @@ def normal_form(name: Column | str) -> Column:
     Idempotent: applying it twice gives the same text.
     """
     return F.regexp_replace(F.btrim(_nfc(as_col(name)), F.lit(" ")), " {2,}", " ")
+
+
+@F.pandas_udf(T.StringType())
+def _nfkd(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: unicodedata.normalize("NFKD", v) if isinstance(v, str) else v)
+
+
+def bare_letters(name: Column | str) -> Column:
+    """A name's letters a to z in lower case, without accents, initials, blanks and punctuation.
+
+    An initial is a word of one letter and a full stop. Letters that Unicode does not split into a
+    plain letter and a mark, such as 'ø', are lost.
+    """
+    plain = F.regexp_replace(F.lower(_nfkd(as_col(name))), "[^a-z .]", "")
+    return F.regexp_replace(F.regexp_replace(plain, r"(?<![^ ])[a-z]\.(?![^ ])", ""), "[ .]", "")

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from rolespan.operators.quality import check, enforce, enforce_empty
+from rolespan.plans import crosswalk as X
+from rolespan.plans import linked as N
 from rolespan.plans import merged as M
 from rolespan.plans import raw as W
 from rolespan.plans import register as G
+from rolespan.plans import releases as E
 from rolespan.plans import rules
 from rolespan.plans.roster import (
     INTEGRATED_COLUMNS,
@@ -23,6 +26,9 @@ from rolespan.plans.roster import (
 from rolespan.settings import DEFAULT_AS_OF, DEFAULT_EXPECTED_OPEN, run_dir
 from rolespan.sources.tables import read_sources
 
+# Captures from here on belong to the new release when two releases are compared.
+DEFAULT_CUT = dt.datetime(2026, 7, 1)
+
 
 def latest_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest(read_sources(spark, tables_dir).register)
@@ -229,8 +235,49 @@ def parse_life_span(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF):
     return W.parse_life_span(read_sources(spark, tables_dir).spans, as_of)
 
 
-
-
 def roster_exclusions(spark, tables_dir, as_of: dt.date = DEFAULT_AS_OF):
     """Merged people left out of the roster, one row per person and failed rule."""
     return excluded_people(parsed_people(_integrate(read_sources(spark, tables_dir)), as_of))
+
+
+def person_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People linked across the three sources by name and dates."""
+    return X.person_crosswalk(read_sources(spark, tables_dir))
+
+
+def unlinked_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans, life records and register entries that the crosswalk leaves without a link."""
+    return X.unlinked_people(read_sources(spark, tables_dir))
+
+
+def roster_release_changes(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, cut: dt.datetime = DEFAULT_CUT
+) -> DataFrame:
+    """People added and removed, and fields changed, by the captures recorded from ``cut`` on."""
+    tables = read_sources(spark, tables_dir)
+    new = roster_from_parsed(parsed_people(_integrate(tables), as_of))
+    return E.roster_changes(E.release(tables, cut, as_of), new)
+
+
+def linked_roster(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the roster of people linked by name and dates, and a quarantine of those left out; return the roster."""
+    out, tables = out_dir or run_dir(spark, "linked_roster"), read_sources(spark, tables_dir)
+    people = N.linked_people(tables, as_of).persist()
+    try:
+        N.linked_roster(tables, people, as_of).write.mode("overwrite").parquet(f"{out}/roster")
+        excluded_people(people).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        people.unpersist()
+    return spark.read.parquet(f"{out}/roster")
+
+
+def roster_gaps_filled(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Complete missing parties and regions from the codes in the life records; write the codes' parties."""
+    out, tables = out_dir or run_dir(spark, "party_codes"), read_sources(spark, tables_dir)
+    people = N.people_with_codes(tables, as_of)
+    N.party_of_codes(people).write.mode("overwrite").parquet(f"{out}/party_codes")
+    return N.roster_gaps_filled(people, spark.read.parquet(f"{out}/party_codes"), tables.domain)

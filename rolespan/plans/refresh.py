@@ -1,83 +1,73 @@
 """A written roster kept current by merging batches of new register captures.
 
-The table lives in versioned folders below ``root``::
-
-    state/v=N    per-name mergeable register state after N batches
-    roster/v=N   the roster built from that state
-    _commits     one row per committed version, written last
-
-A merge reads the latest committed version, folds the batch into the state
-(a max and a min per name, so replaying a batch changes nothing), rebuilds
-the roster only for the normalised names the batch touches, and writes
-version N+1. The roster rows of every other name are carried over. A
-version becomes visible only when its commit row is written, so a stop
-mid-merge leaves the previous version current and a rerun redoes the merge.
-
-Restricting the rebuild to the touched names is exact: a name's join counts
-depend only on rows with that name, and a serial number belongs to one span
-name.
+Three tables lie below ``root``, each partitioned by a hash of the normalised name:
+
+    captures   every capture merged so far; batches are only ever added
+    latest     the register's current state, one row per raw name
+    roster     the roster, and per partition one row that only tells its as-of date
+
+A merge adds the batch to the captures and builds the partitions it touches anew, in place, with
+Spark's dynamic partition overwrite. All other partitions keep their files. That is exact: who is in
+the roster depends on the captures and spans of one normalised name, and on the life record of one
+serial number, which belongs to one span.
+
+After a stop, merge the same batch again. Captures that are added twice count once, and the touched
+partitions are built from the captures whatever state they were left in.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rolespan.functions.names import reorder_name
-from rolespan.operators.latest import merge_version_states, state_to_latest, version_state
-from rolespan.plans.roster import integrate_latest, parsed_people, roster_from_parsed
+from rolespan.plans.roster import integrate_latest, latest_register, parsed_people, roster_from_parsed
 from rolespan.settings import DEFAULT_AS_OF
-from rolespan.sources.tables import REGISTER_VALUE_COLUMNS
 
-KEY, VERSION = "name", "recorded_at"
+# Partitions of a table; must not change once it exists.
+PARTS = 32
+
 
+def _part(key: Column, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("part")
 
-def _latest_from_state(state: DataFrame) -> DataFrame:
-    latest = state_to_latest(state, KEY, VERSION, REGISTER_VALUE_COLUMNS)
-    return latest.select(KEY, *REGISTER_VALUE_COLUMNS, VERSION, "conflict")
 
+def _replace_parts(df: DataFrame, path: str) -> None:
+    """Overwrite the partitions that ``df`` has rows of, and no others."""
+    writer = df.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
-def committed_version(spark: SparkSession, root: str) -> int | None:
-    """The latest committed version, or None for a table not yet created."""
+
+def _table(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        row = spark.read.parquet(f"{root}/_commits").agg(F.max("version")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return None if row is None else row[0]
 
 
-def _commit(spark: SparkSession, root: str, version: int, as_of: dt.date, note: str) -> None:
-    row = spark.createDataFrame([(version, as_of, note)], "version long, as_of date, note string")
-    row.write.mode("overwrite").parquet(f"{root}/_commits/v={version}")
+def read_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The roster as of the last merge."""
+    return spark.read.parquet(f"{root}/roster").where("entity_id is not null").drop("part")
 
 
-def read_roster(spark: SparkSession, root: str) -> DataFrame:
-    v = committed_version(spark, root)
-    if v is None:
-        raise FileNotFoundError(f"no roster table at {root}")
-    return spark.read.parquet(f"{root}/roster/v={v}")
+def read_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The register's current state as of the last merge, in the columns of ``latest_register``."""
+    return spark.read.parquet(f"{root}/latest").drop("part")
 
 
-def create_roster_table(
-    spark: SparkSession,
-    root: str,
-    register: DataFrame,
-    spans: DataFrame,
-    records: DataFrame,
-    as_of: dt.date = DEFAULT_AS_OF,
-) -> DataFrame:
-    """Build version 0 of the roster table from the given register captures."""
-    state = version_state(register, KEY, VERSION, REGISTER_VALUE_COLUMNS)
-    state.write.mode("overwrite").parquet(f"{root}/state/v=0")
-    state = spark.read.parquet(f"{root}/state/v=0")
-    roster = roster_from_parsed(parsed_people(integrate_latest(_latest_from_state(state), spans, records), as_of))
-    roster.write.mode("overwrite").parquet(f"{root}/roster/v=0")
-    _commit(spark, root, 0, as_of, "create")
-    return read_roster(spark, root)
+def _touched(spark: SparkSession, root: str, batch: DataFrame, as_of: dt.date, parts: int) -> list[int]:
+    """Partitions with a name of the batch, and those not yet built as of this date; all in a new table."""
+    roster = _table(spark, f"{root}/roster")
+    if roster is None:
+        return list(range(parts))
+    current = roster.where(F.col("entity_id").isNull() & (F.col("closed") == F.lit(as_of))).select("part").distinct()
+    stale = set(range(parts)) - {r[0] for r in current.collect()}
+    return sorted(stale | {r[0] for r in batch.select("part").distinct().collect()})
 
 
 def merge_register_batch(
@@ -87,34 +77,28 @@ def merge_register_batch(
     spans: DataFrame,
     records: DataFrame,
     as_of: dt.date = DEFAULT_AS_OF,
-    note: str = "merge",
+    parts: int = PARTS,
 ) -> DataFrame:
-    """Merge a batch of register captures into the roster table; return the new roster.
+    """Merge a batch of register captures into the roster table below ``root``; return the new roster.
 
-    On another ``as_of`` than the table's, every open term closes anew, so all people are rebuilt.
+    The first merge creates the table. On another ``as_of`` than before, every open term closes
+    anew, so all partitions are built again.
     """
-    v = committed_version(spark, root)
-    if v is None:
-        return create_roster_table(spark, root, batch, spans, records, as_of)
-    old_state = spark.read.parquet(f"{root}/state/v={v}")
-    old_roster = spark.read.parquet(f"{root}/roster/v={v}")
-    batch_state = version_state(batch, KEY, VERSION, REGISTER_VALUE_COLUMNS)
-    same_day = spark.read.parquet(f"{root}/_commits").where((F.col("version") == v) & (F.col("as_of") == F.lit(as_of)))
-    changed = old_state.select(KEY).union(batch.select(KEY)) if same_day.isEmpty() else batch
-    touched = changed.select(reorder_name(KEY).alias("key")).distinct()
-
-    state = merge_version_states(old_state, batch_state, KEY)
-    nxt = v + 1
-    state.write.mode("overwrite").parquet(f"{root}/state/v={nxt}")
-    state = spark.read.parquet(f"{root}/state/v={nxt}")
-
-    keyed = state.withColumn("key", reorder_name(KEY))
-    touched_state = keyed.join(touched, "key", "left_semi").drop("key")
-    touched_spans = spans.join(touched, spans["name"] == touched["key"], "left_semi")
-    rebuilt = roster_from_parsed(
-        parsed_people(integrate_latest(_latest_from_state(touched_state), touched_spans, records), as_of)
-    )
-    kept = old_roster.join(touched, old_roster["name"] == touched["key"], "left_anti")
-    kept.unionByName(rebuilt).write.mode("overwrite").parquet(f"{root}/roster/v={nxt}")
-    _commit(spark, root, nxt, as_of, note)
+    batch = batch.withColumn("part", _part(reorder_name("name"), parts))
+    touched = _touched(spark, root, batch, as_of, parts)
+    batch.hint("rebalance", F.col("part")).write.mode("append").partitionBy("part").parquet(f"{root}/captures")
+    if not touched:
+        return read_roster(spark, root)
+
+    captures = spark.read.parquet(f"{root}/captures").where(F.col("part").isin(touched))
+    latest = latest_register(captures.drop("part"))
+    _replace_parts(latest.withColumn("part", _part(reorder_name("name"), parts)), f"{root}/latest")
+
+    latest = spark.read.parquet(f"{root}/latest")
+    own_spans = spans.where(_part(F.col("name"), parts).isin(touched))
+    integrated = integrate_latest(latest.where(F.col("part").isin(touched)), own_spans, records)
+    roster = roster_from_parsed(parsed_people(integrated, as_of)).withColumn("part", _part(F.col("name"), parts))
+    # a partition that loses its last person is overwritten too, since it keeps this row
+    built = spark.createDataFrame([(p, as_of) for p in touched], "part int, closed date")
+    _replace_parts(roster.unionByName(built, allowMissingColumns=True), f"{root}/roster")
     return read_roster(spark, root)

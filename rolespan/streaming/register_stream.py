@@ -1,31 +1,27 @@
 """The register read as a stream of captures: current state, open seats and bad dates.
 
-Every micro-batch is reduced to the mergeable per-name state of
-:mod:`rolespan.operators.latest` and written as one partition of a state
-table, keyed by the batch id. That write is the upsert: the current state of
-a name is the merge of its partial states, and the merge (a max and a min)
-is commutative and idempotent. Hence
-
-* arrival order and batch boundaries never change the result, and a capture
-  older than the one already seen changes nothing;
-* a batch replayed after a failure overwrites its own partition, and even a
-  repeated state could not double anything;
-* the stream's checkpoint records which files were consumed, so a restart
-  resumes after the last committed batch.
-
-Each micro-batch costs work proportional to the batch, not to the state.
-``compact_state`` folds the partitions into one snapshot when they pile up.
+The current state is a streaming aggregate per name, kept in Spark's own state store. Each micro-batch
+updates the names it holds. The store is the current-state table: ``current_register`` reads it below
+the stream's checkpoint, one row per name. Hence
+
+* arrival order, repeats and batch boundaries never change the result, since the aggregate is a
+  greatest and a least capture, and one older than the latest changes nothing;
+* Spark commits the state together with the files that were consumed, so a restart resumes after the
+  last finished batch, and a batch that is run again starts from the state before it.
+
+The number of state partitions is that of ``spark.sql.shuffle.partitions`` at the first start.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rolespan.functions.dates import parse_dmy
 from rolespan.operators.latest import state_to_latest, version_state
 from rolespan.plans.register import register_bad_fields_stream
+from rolespan.plans.roster import latest_register
 from rolespan.sources.tables import REGISTER_DATE_COLUMNS, REGISTER_SCHEMA, REGISTER_VALUE_COLUMNS
 
 KEY, VERSION = "name", "recorded_at"
@@ -39,8 +35,8 @@ def read_register_stream(spark: SparkSession, source_dir: str, files_per_batch:
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+def _started(writer, checkpoint_dir: str, available_now: bool):
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -51,57 +47,33 @@ def _run(stream: DataFrame, handle, checkpoint_dir: str, available_now: bool):
 def run_register_state(
     spark: SparkSession,
     source_dir: str,
-    state_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Maintain the register's current state from the captures in ``source_dir``.
 
-    With ``available_now`` the query processes what has arrived and stops;
-    otherwise it keeps running and the caller owns the returned query.
+    With ``available_now`` the query processes what has arrived and stops; otherwise it keeps
+    running and the caller owns the returned query.
     """
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        state = version_state(batch, KEY, VERSION, REGISTER_VALUE_COLUMNS)
-        state.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
-
-    return _run(read_register_stream(spark, source_dir, files_per_batch), upsert, checkpoint_dir, available_now)
-
-
-def _state_schema() -> T.StructType:
-    values = [T.StructField(c, T.StringType()) for c in REGISTER_VALUE_COLUMNS]
-    return T.StructType(
-        [
-            T.StructField(KEY, T.StringType()),
-            T.StructField("hi", T.StructType([T.StructField("v", T.TimestampNTZType())] + values)),
-            T.StructField("lo", T.StructType([T.StructField("v", T.LongType())] + values)),
-        ]
-    )
+    captures = read_register_stream(spark, source_dir, files_per_batch)
+    state = version_state(captures, KEY, VERSION, REGISTER_VALUE_COLUMNS)
+    return _started(state.writeStream.outputMode("update").format("noop"), checkpoint_dir, available_now)
 
 
-def _merged_state(spark: SparkSession, state_dir: str) -> DataFrame:
+def current_register(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The register's current state after the last finished batch, in the columns of ``latest_register``."""
     try:
-        parts = spark.read.schema(_state_schema()).parquet(state_dir)
-    except Exception as exc:  # no batch has been written yet
-        if "PATH_NOT_FOUND" not in str(exc):
+        store = spark.read.format("statestore").load(checkpoint_dir)
+    except PySparkException as missing:  # no batch is finished yet
+        if not (missing.getCondition() or "").startswith("STDS_"):
             raise
-        parts = spark.createDataFrame([], _state_schema())
-    return parts.groupBy(KEY).agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
-
-
-def current_register(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The register's current state, in the columns of ``latest_register``."""
-    latest = state_to_latest(_merged_state(spark, state_dir), KEY, VERSION, REGISTER_VALUE_COLUMNS)
+        return latest_register(spark.createDataFrame([], REGISTER_SCHEMA))
+    state = store.select(f"key.{KEY}", F.col("value.max").alias("hi"), F.col("value.min").alias("lo"))
+    latest = state_to_latest(state, KEY, VERSION, REGISTER_VALUE_COLUMNS)
     return latest.select(KEY, *REGISTER_VALUE_COLUMNS, VERSION, "conflict")
 
 
-def compact_state(spark: SparkSession, state_dir: str, snapshot_dir: str) -> DataFrame:
-    """Write the merged state as one snapshot; it can seed a new state folder."""
-    _merged_state(spark, state_dir).write.mode("overwrite").parquet(f"{snapshot_dir}/batch_id=-1")
-    return spark.read.parquet(snapshot_dir)
-
-
 def open_seats_by_party(current: DataFrame) -> DataFrame:
     """Seats held per party: latest captures without an end date; conflicting names are left out."""
     held = current.where(~F.col("conflict") & F.col("retired").isNull())
@@ -136,7 +108,8 @@ def run_bad_dates(
         finally:
             batch.unpersist()
 
-    return _run(read_register_stream(spark, source_dir, files_per_batch), split, checkpoint_dir, available_now)
+    captures = read_register_stream(spark, source_dir, files_per_batch)
+    return _started(captures.writeStream.foreachBatch(split), checkpoint_dir, available_now)
 
 
 QUARANTINE_SCHEMA = "name string, recorded_at timestamp_ntz, column_name string, value string"
@@ -155,7 +128,6 @@ def read_outputs(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
 
 
 __all__ = [
-    "compact_state",
     "current_register",
     "open_seats_by_party",
     "read_outputs",

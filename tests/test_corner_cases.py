@@ -103,7 +103,7 @@ def test_a_file_with_other_column_order_is_refused(spark, tmp_path):
 
 def test_a_merge_on_a_later_day_closes_open_terms_anew(spark, scratch):
     t = FX.tables(spark)
-    RF.create_roster_table(spark, f"{scratch}/t", t.register, t.spans, t.records, FX.AS_OF)
+    RF.merge_register_batch(spark, f"{scratch}/t", t.register, t.spans, t.records, FX.AS_OF)
     later = dt.date(2025, 6, 30)
     merged = RF.merge_register_batch(spark, f"{scratch}/t", t.register.limit(1), t.spans, t.records, later)
     assert sorted(merged.collect()) == sorted(prepare_roster(t, later).collect())

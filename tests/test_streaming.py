@@ -44,14 +44,14 @@ def _land(spark, src, batches):
 
 
 def test_latest_state_survives_restart(spark, scratch):
-    src, state, ckpt = (os.path.join(scratch, d) for d in ("src", "state", "ckpt"))
+    src, state = (os.path.join(scratch, d) for d in ("src", "state"))
     batches = _rows()
     _land(spark, src, batches[:2])
-    RS.run_register_state(spark, src, state, ckpt, files_per_batch=1)
+    RS.run_register_state(spark, src, state, files_per_batch=1)
     _land(spark, src, batches[2:])
-    RS.run_register_state(spark, src, state, ckpt, files_per_batch=1)
+    RS.run_register_state(spark, src, state, files_per_batch=1)
     # Running again with nothing new changes nothing.
-    RS.run_register_state(spark, src, state, ckpt, files_per_batch=1)
+    RS.run_register_state(spark, src, state, files_per_batch=1)
     got = sorted(spark_rows(RS.current_register(spark, state)), key=str)
     everything = spark.createDataFrame([r for b in batches for r in b], DDL)
     want = sorted(spark_rows(latest_register(everything)), key=str)
@@ -63,6 +63,21 @@ def test_latest_state_survives_restart(spark, scratch):
     assert seats == {"Blue": 1}
 
 
+def test_a_batch_run_again_changes_nothing(spark, scratch):
+    src, state = (os.path.join(scratch, d) for d in ("src", "state"))
+    _land(spark, src, _rows())
+    RS.run_register_state(spark, src, state, files_per_batch=2)
+    want = sorted(spark_rows(RS.current_register(spark, state)), key=str)
+    # As after a stop before the last batch was marked as finished: its files are taken again.
+    last = max((f for f in os.listdir(f"{state}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{state}/commits/{name}")
+    RS.run_register_state(spark, src, state, files_per_batch=2)
+    assert os.path.exists(f"{state}/commits/{last}")
+    assert sorted(spark_rows(RS.current_register(spark, state)), key=str) == want
+    assert len(want) == 3  # one current row per name
+
+
 def test_bad_dates_quarantined_once(spark, scratch):
     src, q, clean, ckpt = (os.path.join(scratch, d) for d in ("src", "q", "clean", "ckpt"))
     batches = _rows()
