@@ -9,6 +9,8 @@ from rolespan.functions._util import as_col, literal_pattern
 
 EN_DASH = "–"
 INTEGER_PATTERN = r"^[0-9]+\z"
+# Years that a span may list; enough for any two years of up to five digits.
+LONGEST_RANGE = 100_000
 
 
 def _plain_integer(piece: Column) -> Column:
@@ -42,12 +44,12 @@ def span_is_wellformed(text: Column | str, sep: str = EN_DASH) -> Column:
 def int_range(first: Column | str, last: Column | str) -> Column:
     """Every integer from first to last inclusive, ascending.
 
-    Empty when last < first, null when either bound is null. Spark's
-    ``sequence`` would count down or fail for a reversed span, so it is guarded.
+    Empty when last < first, null when either bound is null or the range is longer than
+    ``LONGEST_RANGE``. Spark's ``sequence`` would count down or fail there, so it is guarded.
     """
     a, b = as_col(first).cast("long"), as_col(last).cast("long")
     return (
-        F.when(a.isNull() | b.isNull(), F.lit(None).cast("array<bigint>"))
+        F.when(a.isNull() | b.isNull() | (b - a >= LONGEST_RANGE), F.lit(None).cast("array<bigint>"))
         .when(b < a, F.array().cast("array<bigint>"))
         .otherwise(F.sequence(a, b))
     )

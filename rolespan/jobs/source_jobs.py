@@ -176,6 +176,11 @@ def register_summary_counts(spark, tables_dir):
     return G.register_summary_counts(read_sources(spark, tables_dir).register)[1]
 
 
+def register_with_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The register's rows with the days from election to end, null where a date is missing or invalid."""
+    return G.register_summary_counts(read_sources(spark, tables_dir).register)[0]
+
+
 def register_epoch_days(spark, tables_dir):
     return G.register_epoch_days(read_sources(spark, tables_dir).register)
 

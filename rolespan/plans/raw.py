@@ -121,7 +121,10 @@ def _strict(value: F.Column, bad: F.Column, what: str, text: str) -> F.Column:
 
 
 def parse_year_span(spans: DataFrame, as_of: dt.date, strict: bool = False) -> DataFrame:
-    """(number, first_year, last_year, active_years) from the years-in-office text."""
+    """(number, first_year, last_year, active_years) from the years-in-office text.
+
+    ``active_years`` is null for a span of more than ``LONGEST_RANGE`` years, such as '1850–9999999999'.
+    """
     first, last = span_bounds("years", as_of.year)
     if strict:
         bad = first.isNull() | last.isNull()

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from rolespan.jobs import source_jobs as S
+from rolespan.plans import linked_sql as LQ
 from rolespan.plans import sources_sql as Q
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duck
@@ -42,6 +43,10 @@ CASES = {
     "table_shape": (S.table_shape, Q.TABLE_SHAPE_SQL),
     "parse_year_span": (S.parse_year_span, Q.PARSE_YEAR_SPAN_SQL),
     "parse_life_span": (S.parse_life_span, Q.PARSE_LIFE_SPAN_SQL),
+    "person_crosswalk": (S.person_crosswalk, LQ.PERSON_CROSSWALK_SQL),
+    "roster_release_changes": (S.roster_release_changes, LQ.ROSTER_RELEASE_CHANGES_SQL),
+    "linked_roster": (S.linked_roster, LQ.LINKED_ROSTER_SQL),
+    "roster_gaps_filled": (S.roster_gaps_filled, LQ.ROSTER_GAPS_FILLED_SQL),
 }
 
 
