@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as sp_model
 
-from rolespan.llm.common import CACHE_WORDS, texts
+from rolespan.llm.common import CACHE_WORDS, CACHED_LENGTH, texts
 
 # Split pattern that belongs to the rank files of the 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -86,7 +86,11 @@ class ByteBpe:
         new = list({w for ws in words for w in ws} - self.known.keys())
         ids = self.processor.encode([to_letters(w.encode()) for w in new], num_threads=1)
         self.known.update(zip(new, (array("I", i).tobytes() for i in ids), strict=True))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.uint32) for ws in words]
+        encoded = [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.uint32) for ws in words]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        return encoded
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids.tolist()))

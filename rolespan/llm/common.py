@@ -20,6 +20,8 @@ SLICE_ROWS = 128
 
 # Entries after which a word cache starts anew.
 CACHE_WORDS = 400_000
+# Longer words are not kept in a word cache, so its memory has a bound.
+CACHED_LENGTH = 100
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,11 +24,20 @@ from rolespan.llm.common import attach_groups, saved
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-# Cells of the filter: 2^26 bits are 8 MB, enough for some ten million texts.
+# Cells of the filter, at least: 2^26 bits are 8 MB, enough for some ten million texts.
 FILTER_BITS = 1 << 26
+# Cells at most, since the filter is broadcast: 128 MB. Beyond some 300 million texts, ever more unique
+# ones pass as possible repeats; they are then compared like those.
+MOST_FILTER_BITS = 1 << 30
+CELLS_PER_TEXT = 8
 HASHES = 2
 
 
+def filter_size(texts: int) -> int:
+    """Cells for so many texts, a power of two."""
+    return min(MOST_FILTER_BITS, max(FILTER_BITS, 1 << (CELLS_PER_TEXT * texts - 1).bit_length()))
+
+
 def digest(text: Column) -> Column:
     """SHA-256, in lowercase hex, of a text without its white space."""
     return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "").cast("binary"), 256)
@@ -73,7 +82,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             digest(F.col(text_col)).alias("text_sha256"),
         )
     )
-    marked = saved(mark_repeated(keys, "text_sha256", repeated_cells(keys, "text_sha256")))
+    size = filter_size(keys.count())
+    marked = saved(mark_repeated(keys, "text_sha256", repeated_cells(keys, "text_sha256", size), size))
     unique = marked.where("not repeated").select(
         "id", "text_sha256", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")
     )

@@ -124,6 +124,17 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def unknown_strings(text: str, spans: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Strings that may be random and lie inside none of the spans, which are sorted by start."""
+    passed = reach = 0  # spans that start before the string, and how far they go
+    for m in CANDIDATE.finditer(text):
+        while passed < len(spans) and spans[passed][0] <= m.start():
+            reach = max(reach, spans[passed][2])
+            passed += 1
+        if len(m[0]) >= CANDIDATE_SIZE and m.end() > reach:
+            yield m
+
+
 def written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
@@ -146,9 +157,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
             found = []
             for text, spans in zip(bodies, known):
                 rows = [{"start": s, "kind": k, "end": e, "step": STEPS} for s, k, e in spans]
-                for m in CANDIDATE.finditer(text):
-                    if len(m[0]) < CANDIDATE_SIZE or any(s <= m.start() and m.end() <= e for s, _, e in spans):
-                        continue
+                for m in unknown_strings(text, spans):
                     p = randomness(m[0])
                     if p is not None:
                         step = min(STEPS - 1, int(-10 * math.log10(max(p[1], 1e-300)))) if p[0] >= REJECTED_RANDOM else None

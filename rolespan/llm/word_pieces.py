@@ -22,7 +22,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rolespan.llm.common import CACHE_WORDS, texts
+from rolespan.llm.common import CACHE_WORDS, CACHED_LENGTH, texts
 
 # Follows the last byte of every word; pieces that close a word end with it.
 END = chr(256)
@@ -102,7 +102,9 @@ class PieceCounter(dict):
         return pieces
 
     def __missing__(self, word: bytes) -> int:
-        pieces = self[word] = self.count(as_letters(word.decode()))
+        pieces = self.count(as_letters(word.decode()))
+        if len(word) <= CACHED_LENGTH:
+            self[word] = pieces
         return pieces
 
     def total(self, words: list[bytes]) -> int:

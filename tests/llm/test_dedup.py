@@ -143,3 +143,9 @@ def test_rows_of_hot_groups_are_joined_once(spark):
     many = spark.range(5000).selectExpr("id", "if(id % 3 = 0, 0, id) as key")
     groups = many.groupBy("key").count()
     assert attach_groups(many, groups, "key", "count").count() == 5000
+
+
+def test_the_filter_grows_with_the_texts_up_to_its_bound():
+    assert exact_dedup.filter_size(0) == exact_dedup.filter_size(1000) == 1 << 26
+    assert exact_dedup.filter_size(20_000_000) == 1 << 28
+    assert exact_dedup.filter_size(10**12) == 1 << 30
