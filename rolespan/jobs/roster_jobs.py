@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rolespan.plans import analyses as A
+from rolespan.plans import lineages as L
+from rolespan.plans import releases as E
 from rolespan.plans import terms as D
 from rolespan.plans.roster import prepare_roster as _prepare
 from rolespan.settings import DEFAULT_AS_OF
@@ -179,3 +181,11 @@ def stay_outlook(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 def party_composition_periods(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return D.party_composition_periods(roster(spark, tables_dir, as_of))
+
+
+def seat_lineages(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return L.seat_lineages(roster(spark, tables_dir, as_of))
+
+
+def release_history(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return E.release_history(read_sources(spark, tables_dir), as_of)

@@ -101,7 +101,7 @@ def number_join_pairs(spans_numbers: DataFrame, records: DataFrame) -> DataFrame
     return paired_counts(key_counts(spans_numbers, "number"), key_counts(records, "number"))
 
 
-def _once_with_row(df: DataFrame, key: str, fields: list[str], weight=None) -> DataFrame:
+def once_with_row(df: DataFrame, key: str, fields: list[str], weight=None) -> DataFrame:
     """Keys whose (weighted) count is exactly one, with that key's single row."""
     w = F.count(F.lit(1)) if weight is None else F.sum(weight)
     agg = df.groupBy(F.col(key).alias("key")).agg(
@@ -113,8 +113,8 @@ def _once_with_row(df: DataFrame, key: str, fields: list[str], weight=None) -> D
 def name_joined(latest: DataFrame, spans: DataFrame) -> DataFrame:
     """Latest register rows and spans joined on the normalised name, unique keys only."""
     side = register_name_side(latest)
-    left = _once_with_row(side, "key", _REGISTER_FIELDS, F.col("weight"))
-    right = _once_with_row(spans, "name", ["number", "years", "life"])
+    left = once_with_row(side, "key", _REGISTER_FIELDS, F.col("weight"))
+    right = once_with_row(spans, "name", ["number", "years", "life"])
     return left.join(right, "key", "inner").withColumnRenamed("key", "name")
 
 
@@ -126,11 +126,11 @@ def integrate_latest(
     ``record_fields`` names further life-record columns to carry along, as ``records_<column>``.
     """
     named = name_joined(latest, spans)
-    left = _once_with_row(
+    left = once_with_row(
         named, "number", ["name", "party", "canton", "sex", "elected", "retired", "first_day", "years", "life"]
     )
     carried = {f"records_{c}": F.col(c) for c in record_fields}
-    right = _once_with_row(
+    right = once_with_row(
         records.select("number", "born", "died", *[c.alias(n) for n, c in carried.items()]),
         "number",
         ["born", "died", *carried],

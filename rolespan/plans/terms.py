@@ -26,7 +26,7 @@ def holding(roster: DataFrame) -> DataFrame:
     return roster.where(F.col("started") < F.col("closed"))
 
 
-def _starts_and_ends(roster: DataFrame, *keep: str) -> DataFrame:
+def starts_and_ends(roster: DataFrame, *keep: str) -> DataFrame:
     """(keep..., day, starts, ends): two rows per term, one for each of its dates."""
     events = F.array(
         F.struct(F.col("started").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
@@ -43,7 +43,7 @@ def colleagues_in_office(roster: DataFrame) -> DataFrame:
     before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     until = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     days = (
-        _starts_and_ends(roster)
+        starts_and_ends(roster)
         .groupBy("day")
         .agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends"))
         .select(
@@ -152,7 +152,7 @@ def party_composition_periods(roster: DataFrame) -> DataFrame:
     holds office belong to none. A null party is one group.
     """
     changes = (
-        _starts_and_ends(roster, "party")
+        starts_and_ends(roster, "party")
         .groupBy("party", "day")
         .agg(F.sum(F.col("starts") - F.col("ends")).alias("change"))
         .where("change != 0")

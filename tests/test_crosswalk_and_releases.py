@@ -6,7 +6,7 @@ import datetime as dt
 
 from rolespan.functions.names import bare_letters
 from rolespan.plans.crosswalk import person_crosswalk, unlinked_people
-from rolespan.plans.releases import release, roster_changes
+from rolespan.plans.releases import release, release_history, roster_changes
 from rolespan.plans.roster import prepare_roster
 from tests import fixture_roster as FX
 
@@ -63,3 +63,31 @@ def test_changes_lead_from_one_release_to_the_next(spark):
         key=str,
     )
     assert roster_changes(new, new).collect() == []
+
+
+def test_the_history_follows_the_releases_one_by_one(spark):
+    def at(month: int, day: int = 5) -> dt.datetime:
+        return dt.datetime(2025, month, day, 12)
+
+    def capture(person: int, when: dt.datetime, **changes) -> tuple:
+        row = dict(zip(("name", "party", "canton", "elected", "retired", "sex", "first_day"), FX.REGISTER[person]))
+        return (*(row | changes).values(), when)
+
+    register = [
+        *[capture(i, at(1)) for i in range(4)],
+        capture(4, at(2)), capture(0, at(2), party="Red"), capture(0, at(2), party="Red"),
+        capture(1, at(4), elected="31.02.1850"),  # leaves the roster
+        capture(2, at(4)), capture(2, at(4), party="Other"),  # two captures at one time: ambiguous
+        capture(1, at(6)), capture(2, at(6), retired=None), capture(0, at(6), name="Runo Aldér"),  # a second raw name
+        capture(5, at(7)), capture(5, at(7, 9), sex=None), capture(0, at(8, 1), party="Late"), capture(4, at(9), sex="W"),
+    ]
+    tables = FX.tables(spark, register=register)
+    wanted, before = [], prepare_roster(FX.tables(spark, register=[]), FX.AS_OF)
+    for month in (1, 2, 4, 6, 7, 8, 9):
+        now = release(tables, dt.datetime(2025, month + 1, 1), FX.AS_OF)
+        changes = {(r["entity_id"], r["change"]) for r in roster_changes(before, now).collect()}
+        counts = [sum(c == kind for _, c in changes) for kind in ("added", "removed", "changed")]
+        wanted.append((dt.date(2025, month, 1), now.count(), now.where("ended is null").count(), *counts))
+        before = now
+    assert sorted(tuple(r) for r in release_history(tables, FX.AS_OF).collect()) == wanted
+    assert len({r[1:] for r in wanted}) > 4

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from rolespan.plans import terms as D
+from rolespan.plans.lineages import seat_lineages
 
 AS_OF = dt.date(2000, 1, 31)
 DDL = "entity_id long, party string, region string, started date, ended date, closed date"
@@ -84,3 +85,25 @@ def test_periods_end_only_when_a_party_gains_or_loses(spark):
         (day(2), day(6), "B", 1, 0.5),
         (day(10), day(12), None, 1, 1.0),
     ]
+
+
+def test_seats_pass_to_whoever_starts_next(spark):
+    rng = random.Random(6)
+    terms = [("A", "N", a, a + rng.choice([-1, 0, 1, 2, 3, 5, 9])) for a in rng.choices(range(28), k=80)]
+    wanted, free, holders = {}, [], []  # free seats as (day, last holder, seat)
+    for a, i in sorted((a, i) for i, (_, _, a, b) in enumerate(terms) if b > a):
+        for seat, line in enumerate(holders, 1):
+            last = line[-1]
+            if terms[last][3] <= a and (terms[last][3], last, seat) not in free:
+                free.append((terms[last][3], last, seat))
+        free.sort()
+        if free:
+            day_free, last, seat = free.pop(0)
+            holders[seat - 1].append(i)
+            wanted[i] = (seat, len(holders[seat - 1]), last, a - day_free)
+        else:
+            holders.append([i])
+            wanted[i] = (len(holders), 1, None, None)
+    found = {r["entity_id"]: tuple(r)[1:] for r in seat_lineages(roster(spark, terms)).collect()}
+    assert found == wanted
+    assert seat_lineages(roster(spark, terms).where("false")).collect() == []
