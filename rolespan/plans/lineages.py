@@ -13,6 +13,8 @@ from rolespan.sinks.text_tables import number_rows
 def successions(roster: DataFrame) -> DataFrame:
     """(entity_id, new_seat, predecessor_id, vacant_days): what each person takes on their first day.
 
+    Everyone on ``roster`` must hold office on some day. It is read several times: pass a checkpoint.
+
     Free seats form a queue: whoever starts takes the one that has been free longest. So the n-th
     person to take over follows the n-th person to leave, and it is enough to number both. A seat is
     added when the queue is empty. How many there are by a given day follows from the numbers of
@@ -27,7 +29,7 @@ def successions(roster: DataFrame) -> DataFrame:
         .select("day", F.sum("starts").over(until).alias("started"), F.sum("ends").over(until).alias("left"))
         .select("day", "left", F.greatest(F.lit(0), F.max(F.col("started") - F.col("left")).over(before)).alias("seats"))
     )
-    people = holding(roster).select("entity_id", "started", "closed")
+    people = roster.select("entity_id", "started", "closed")
     starters = number_rows(people.orderBy("started", "entity_id"), "place")
     leavers = number_rows(people.orderBy("closed", "entity_id"), "turn")
     taken = starters.join(F.broadcast(days), F.col("started") == F.col("day")).select(
@@ -50,7 +52,7 @@ def seat_lineages(roster: DataFrame) -> DataFrame:
     found by doubling: everyone knows someone 1, 2, 4, ... places ahead, so few joins reach the start
     of the longest line.
     """
-    taken = successions(roster).checkpoint()
+    taken = successions(holding(roster).select("entity_id", "started", "closed").checkpoint()).checkpoint()
     lines = taken.select(
         "entity_id",
         F.coalesce("predecessor_id", "entity_id").alias("ahead"),
