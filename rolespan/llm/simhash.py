@@ -184,11 +184,13 @@ def near_duplicate_groups(
         every.groupBy("fingerprint").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("uses"))
     )
     groups = connected_components(fingerprint_links(prints, max_bits))  # (node, component)
-    placed = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", "uses", F.coalesce("component", "fingerprint").alias("component")
+    placed = saved(
+        prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+            "fingerprint", "least", "uses", F.coalesce("component", "fingerprint").alias("component")
+        )
     )
-    named = placed.groupBy("component").agg(F.min("least").alias("component_id"))
-    placed = saved(placed.join(named, "component").select("fingerprint", "uses", "component_id"))
+    named = saved(placed.groupBy("component").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("prints")))
+    placed = saved(attach_groups(placed, named, "component", "prints").select("fingerprint", "uses", "component_id"))
     return attach_groups(every, placed, "fingerprint", "uses").select(
         F.col("id").alias(id_col),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
