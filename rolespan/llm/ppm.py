@@ -14,9 +14,13 @@ many of its last guesses were right, and is learned from the training documents.
 The score is over a text's tokens: words in lower case, each followed by one space, and one
 end. For comparison, each text also gets the score of a smoothed word-frequency model.
 
-Size bounds: a context or word is broadcast only if it makes up at least one part in
-``SHARE`` of the training text, so at most that many can be per order. Rarer words are looked
-up by a shuffle join instead, so the word-frequency score is exact.
+Nothing is left out for being rare in a large corpus; the trie grows with it and is split:
+
+* Its part down to contexts of ``ROOT - 1`` bytes has at most 256 ** ROOT entries and goes to every task.
+* Below, all contexts that end with the same ``ROOT`` bytes form a subtree, which one task builds.
+* Byte strings that make up one part in ``SHARE`` of the training text, at most that many, are
+  broadcast with their scores. All others found in the texts are scored in their subtrees and
+  reach the texts by a shuffle join. Words are looked up in the same way.
 
 Edge cases: null and empty texts consist of the end only; without training documents, bytes
 are equally likely; rows that repeat an id are scored alike; an empty table gives an empty result.
@@ -35,7 +39,9 @@ from pyspark.sql import functions as F
 
 from rolespan.llm.common import Lookup, hash_words, saved, texts
 
+# At most 6, so that a context, its byte and a state fit into 64 bits.
 ORDER = 5
+ROOT = 3
 SHARE = 1 << 21
 # Bytes that followed a context fewer times than this leave it to the escape.
 MIN_USES = 3
@@ -46,6 +52,8 @@ DISCOUNT = 0.5
 # Length of the adaptive context, and the states that tell how many guesses in a row were right.
 OWN_BYTES = 8
 STATES = 16
+# Byte strings that a task holds when it builds subtrees.
+SUBTREE_GRAMS = 2_000_000
 # Bytes of text that a task counts before it merges the counts.
 COUNTED_BYTES = 1 << 23
 
@@ -96,12 +104,6 @@ def _low(values: np.ndarray, octets: int) -> np.ndarray:
     return values & np.uint64((1 << 8 * octets) - 1)
 
 
-def _counts_of(contexts: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each context occurs, as counted for the byte strings one shorter than its successors."""
-    at = np.minimum(np.searchsorted(keys, contexts), len(keys) - 1)
-    return np.where(keys[at] == contexts, counts[at], 0.0)
-
-
 @dataclass
 class Level:
     """Contexts of one length: lookups and the constants of their symbols and escapes."""
@@ -116,23 +118,30 @@ class Level:
 
 
 class Trie:
-    """The context model; ``levels`` gives (grams, counts) for contexts of 0, 1, ... bytes."""
+    """The context model; ``levels`` gives (grams, counts) for contexts of 0, 1, ... bytes.
+
+    A byte that followed a context fewer than ``min_uses`` times counts towards its escape only.
+    """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], min_uses: int = 1):
         self.levels: list[Level] = []
         shorter = None
         for keys, counts in levels:
             order = np.argsort(keys)
             keys, counts = keys[order], counts[order].astype(np.float64)
             contexts, owner = np.unique(keys >> np.uint64(8), return_inverse=True)
-            # what symbols that are too rare to be kept have taken from a context stays with its escape
-            known = np.bincount(owner, counts - DISCOUNT, len(contexts))
             total = np.bincount(owner, counts, len(contexts))
+            if shorter is not None:
+                kept = counts >= min_uses
+                used, owner = np.unique(owner[kept], return_inverse=True)
+                keys, counts, contexts, total = keys[kept], counts[kept], contexts[used], total[used]
+            if not len(keys):
+                break
+            known = np.bincount(owner, counts - DISCOUNT, len(contexts))
             excluded, escape_excluded = np.zeros(len(contexts)), np.zeros(len(contexts))
             if shorter is not None:
                 octets = len(self.levels)
                 s_keys, s_counts, s_contexts, s_total, s_known = shorter
-                total = np.maximum(total, _counts_of(contexts, s_keys, s_counts))
                 offered = s_counts[np.searchsorted(s_keys, _low(keys, octets))]
                 parent = np.searchsorted(s_contexts, _low(contexts, octets - 1))
                 left = s_total[parent] - np.bincount(owner, offered, len(contexts))
@@ -181,13 +190,11 @@ class Trie:
         return total
 
 
-def text_scores(found: Bytes, count: int, trie: Trie, trust: np.ndarray, order: int) -> np.ndarray:
-    """Log10 probability of each of ``count`` texts under the trie and its own earlier bytes."""
-    scores = trie.scores(found.grams(order))
+def places(found: Bytes, order: int) -> np.ndarray:
+    """Each byte with its context and, above them, its guess: 0 for none, else 1 + 2 * state + right."""
     guessed, right, state = found.guesses()
-    share = np.where(guessed, trust[state], 0.0)
-    scores = np.where(right, np.log(share + (1 - share) * np.exp(scores)), np.log1p(-share) + scores)
-    return np.bincount(found.text, scores, count) / math.log(10)
+    guess = np.where(guessed, 1 + 2 * state + right, 0).astype(np.uint64)
+    return found.grams(order) | (guess << np.uint64(8 * (order + 1)))
 
 
 def corpus_counts(docs: DataFrame, order: int) -> DataFrame:
@@ -238,28 +245,54 @@ def corpus_counts(docs: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-def build_trie(counts: DataFrame, order: int, share: int = SHARE) -> Trie:
-    """The context model of the byte counts (code, n).
+def _shorter(counts: DataFrame, sizes: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(grams, counts) of the last 1, 2, ... bytes of the counted byte strings."""
+    octets = F.explode(F.array(*map(F.lit, sizes))).alias("octets")
+    gram = F.col("code").bitwiseAND(F.expr("shiftleft(1L, octets * 8) - 1")).alias("gram")
+    rows = counts.select("code", "n", octets).groupBy("octets", gram).agg(F.sum("n").alias("n")).toArrow()
+    size, grams, n = (rows[c].to_numpy() for c in ("octets", "gram", "n"))
+    return [(grams[size == k].astype(np.uint64), n[size == k]) for k in sizes]
 
-    Left out is what occurs fewer than MIN_USES times, or less than once in ``share`` bytes.
-    """
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.sequence(F.lit(1), F.lit(order + 1))).alias("octets")
-    mask = F.expr("shiftleft(1L, octets * 8) - 1")
-    found = (
-        counts.select("code", "n", lengths)
-        .groupBy("octets", F.col("code").bitwiseAND(mask).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-        .where((F.col("n") * share >= F.lit(total)) & ((F.col("octets") == 1) | (F.col("n") >= MIN_USES)))
-        .toArrow()  # at most ``share`` rows per length
-    )
-    octets, gram, n = (found[c].to_numpy() for c in ("octets", "gram", "n"))
-    levels = [(gram[octets == k].astype(np.uint64), n[octets == k]) for k in range(1, order + 2)]
-    return Trie([level for level in levels if len(level[0])])
+
+def frequent_scores(counts: DataFrame, share: int) -> pa.Table:
+    """(code, score) of the byte strings that make up one part in ``share`` of the text, as the trie has them."""
+    size = counts.agg(F.sum("n")).first()[0] or 0
+    context = F.shiftright("code", 8).alias("context")
+    contexts = counts.groupBy(context).agg(F.sum("n").alias("total"))
+    frequent = counts.where((F.col("n") * share >= size) & (F.col("n") >= MIN_USES))
+    score = F.log(F.col("n") - DISCOUNT) - F.log("total")
+    return frequent.select("code", "n", context).join(contexts, "context").select("code", score.alias("score")).toArrow()
+
+
+def rare_scores(counts: DataFrame, wanted: DataFrame, order: int) -> DataFrame:
+    """(code, score): natural log probability of the last byte of each wanted byte string after the others."""
+    context = counts.sparkSession.sparkContext
+    root = min(ROOT, order)
+    top = context.broadcast(_shorter(counts, range(1, root + 1)))  # at most 256 ** ROOT strings of ROOT bytes
+    parts = max(context.defaultParallelism, counts.count() // SUBTREE_GRAMS)
+
+    def score(rows: pa.Table) -> pa.Table:
+        codes, n = rows["code"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+        known, levels = n > 0, list(top.value)
+        for octets in range(root + 1, order + 2):
+            grams, owner = np.unique(_low(codes[known], octets), return_inverse=True)
+            levels.append((grams, np.bincount(owner, n[known], len(grams))))
+        asked = codes[~known]
+        return pa.table({"code": asked.view(np.int64), "score": Trie(levels, MIN_USES).scores(asked)})
+
+    ending = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * root) - 1))
+    rows = counts.select("code", "n").unionByName(wanted.select("code").distinct().withColumn("n", F.lit(0).cast("long")))
+    part = F.pmod(F.xxhash64(ending), F.lit(parts))
+    return rows.groupBy(part.alias("part")).applyInArrow(score, "code long, score double")
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER
+    docs: DataFrame,
+    held_out: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    order: int = ORDER,
+    share: int = SHARE,
 ) -> DataFrame:
     """Scores all documents with models of those that are not held out.
 
@@ -273,17 +306,27 @@ def score_documents(
     counts = saved(corpus_counts(rows.where("not held_out"), order))
     words = counts.where("kind = 0").select("code", "n")
     train_tokens, train_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = words.where(F.col("n") * SHARE >= F.lit(train_tokens)).toArrow()  # at most SHARE rows
+    common = words.where(F.col("n") * share >= F.lit(train_tokens)).toArrow()  # at most ``share`` rows
     common_codes, common_counts = common["code"].to_numpy().view(np.uint64), common["n"].to_numpy()
     guesses = np.tile([1.0, 1.0], STATES)  # so that no state is ever certain
     for code, n in counts.where("kind = 2").select("code", "n").collect():  # two rows per state at most
         guesses[code] += n
-    trust = guesses[1::2] / (guesses[::2] + guesses[1::2])
-    trie = build_trie(counts.where("kind = 1"), order)
-    shared = context.broadcast((trie, trust, Lookup(common_codes), common_counts))
+    # how far the guess of each place is trusted, by its number in ``places``
+    trust = np.append(0.0, np.repeat(guesses[1::2] / (guesses[::2] + guesses[1::2]), 2))
+    grams = counts.where("kind = 1").select("code", "n")
+    known = frequent_scores(grams, share)
+    shared = context.broadcast(
+        (
+            Lookup(known["code"].to_numpy().astype(np.uint64)),
+            known["score"].to_numpy(),
+            Lookup(common_codes),
+            common_counts,
+        )
+    )
+    bits = 8 * (order + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, trust, frequent, counted = shared.value
+        strings, string_scores, frequent, counted = shared.value
         weights = np.append(np.log10(counted + 0.5), 0.0)  # the last is for words that are not there
         for batch in batches:
             at = 0
@@ -293,6 +336,14 @@ def score_documents(
                 found = frequent.find(codes)
                 common = found >= 0
                 rare = np.bincount(owners[~common], minlength=len(keys))
+                place = places(found_bytes, order)
+                string = strings.find(_low(place, order + 1))
+                hit = string >= 0
+                guess = (place[hit] >> np.uint64(bits)).astype(np.int64)
+                right, doubt = (guess > 0) & (guess % 2 == 0), 1 - trust[guess]
+                chance = np.ones(len(place))
+                chance[hit] = doubt * np.exp(string_scores[string[hit]]) + np.where(right, trust[guess], 0.0)
+                open_places = np.bincount(found_bytes.text[~hit], minlength=len(keys))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "id": batch.column(0).slice(at, len(keys)),
@@ -300,7 +351,10 @@ def score_documents(
                         "n_tokens": sizes,
                         "n_common": sizes - rare,
                         "common": np.bincount(owners, weights[found], len(keys)),
-                        "score": text_scores(found_bytes, len(keys), trie, trust, order),
+                        "score": np.bincount(found_bytes.text, np.log10(chance), len(keys)),
+                        "places": pa.ListArray.from_arrays(
+                            np.cumsum([0, *open_places]).astype(np.int32), place[~hit].view(np.int64)
+                        ),
                         "rare": pa.ListArray.from_arrays(
                             np.cumsum([0, *rare]).astype(np.int32), codes[~common].view(np.int64)
                         ),
@@ -312,7 +366,8 @@ def score_documents(
     scored = saved(
         rows.mapInArrow(
             score,
-            f"id {id_type}, held_out boolean, n_tokens long, n_common long, common double, score double, rare array<long>",
+            f"id {id_type}, held_out boolean, n_tokens long, n_common long, common double, score double, "
+            "places array<long>, rare array<long>",
         ).withColumn("row", F.monotonically_increasing_id())
     )
     rare = (
@@ -321,13 +376,26 @@ def score_documents(
         .groupBy(F.col("row").alias("rare_row"))
         .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score"))
     )
+    left = scored.select("row", F.explode("places").alias("place")).select(
+        "row",
+        F.col("place").bitwiseAND(F.lit((1 << bits) - 1)).alias("code"),
+        F.shiftright("place", bits).cast("int").alias("guess"),
+    )
+    trusted = F.get(F.lit(trust), F.col("guess"))
+    right = F.when((F.col("guess") > 0) & (F.col("guess") % 2 == 0), trusted).otherwise(0.0)
+    strings = (
+        left.join(rare_scores(grams, left, order).withColumnRenamed("score", "string_score"), "code")
+        .groupBy(F.col("row").alias("string_row"))
+        .agg(F.sum(F.log10((1 - trusted) * F.exp("string_score") + right)).alias("string_score"))
+    )
     weight = math.log10(train_tokens + 0.5 * (train_words + 1))
-    return scored.join(rare, F.col("row") == F.col("rare_row"), "left").select(
+    joined = scored.join(rare, F.col("row") == F.col("rare_row"), "left")
+    return joined.join(strings, F.col("row") == F.col("string_row"), "left").select(
         F.col("id").alias(id_col),
         "held_out",
         "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("common") + F.coalesce("rare_score", F.lit(0.0)) - F.col("n_tokens") * weight).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("string_score", F.lit(0.0))).alias("score"),
     )
