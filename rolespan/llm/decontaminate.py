@@ -11,12 +11,16 @@ lower case, so punctuation does not matter. Candidates come from locality-sensit
 * Several hashes each sample some positions of the walk. They are taken for an item-sized
   window at every word of a document and at every word of an item, so each intact stretch of a
   passage gives several chances to meet.
+* Items of fewer than ``SHORT_WORDS`` words get one more hash, of the first four steps. Four words
+  in a row stay intact in nearly every copy within the limit, so hardly any is missed.
 * Every candidate is verified by exact edit distance.
 
+Items of fewer than ``MIN_WORDS`` words say too little once edited: they count where all their words
+stand unchanged in a row.
+
 Items are broadcast in passes of at most ``ITEMS_PER_PASS``.
 
-Edge cases: null and empty texts hold no items; items of fewer than ``MIN_WORDS`` words are too
-short to tell a copy from chance and are skipped; repeated items and rows that repeat an id are
+Edge cases: null and empty texts hold no items; items without words are in no text; repeated items and rows that repeat an id are
 reported once each; an empty table on either side gives no matches.
 """
 
@@ -35,6 +39,7 @@ from rolespan.llm.common import ALPHANUMERIC, SLICE_ROWS, hash_words
 
 MAX_SHARE = 0.2
 MIN_WORDS = 8
+SHORT_WORDS = 30
 STEPS = 16
 ITEMS_PER_PASS = 20_000
 
@@ -48,9 +53,9 @@ def word_codes(bodies: list[str | None]) -> list[np.ndarray]:
     return np.split(codes, np.cumsum(counts)[:-1])
 
 
-# Walk positions per hash, at least two apart, so that each stands for another word. Short items
-# are found by the first two, which keep to the first part of the walk.
-SAMPLES = [(0, 2, 4, 6, 8), (1, 3, 5, 7, 9), (0, 3, 6, 10, 13), (2, 5, 7, 11, 14), (4, 8, 10, 12, 15)]
+# Walk positions per hash, at least two apart, so that each stands for another word. The last is for
+# short items and keeps to four words.
+SAMPLES = [(0, 2, 4, 6, 8), (1, 3, 5, 7, 9), (0, 3, 6, 10, 13), (2, 5, 7, 11, 14), (4, 8, 10, 12, 15), (0, 1, 2, 3)]
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, (len(SAMPLES), STEPS), np.uint64) | np.uint64(1)
 
 
@@ -69,16 +74,28 @@ def window_hashes(codes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(31))
 
 
+def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on. ``codes`` ends with a gap."""
+    count = len(codes) - STEPS
+    hashes = sum(codes[i : i + count] * FACTORS[0, i] for i in range(size))
+    return hashes ^ (hashes >> np.uint64(31))
+
+
 class Item:
     """One benchmark item, ready for Myers' bit-parallel edit distance over words."""
 
     def __init__(self, key, words: list[int], max_share: float):
         self.key, self.size = key, len(words)
-        self.allowed = math.floor(max_share * len(words))
+        self.allowed = math.floor(max_share * len(words)) if len(words) >= MIN_WORDS else 0
+        self.words = frozenset(words)
         self.places: dict[int, int] = {}
         for i, word in enumerate(words):
             self.places[word] = self.places.get(word, 0) | 1 << i
 
+    def lacks_words(self, words: list[int]) -> bool:
+        """Whether more of the item's words are missing than edits are allowed, so that no stretch can match."""
+        return len(self.words.difference(words)) > self.allowed
+
     def edits(self, words: list[int]) -> int:
         """Least edits between the item and any stretch of ``words``."""
         full, last = (1 << self.size) - 1, 1 << (self.size - 1)
@@ -101,25 +118,35 @@ class Matcher:
 
     def __init__(self, items: list[tuple], max_share: float = MAX_SHARE):
         self.items, self.random = [], np.random.default_rng()
-        hashes, owners, starts = [], [], []
+        # per hash: (hashes, owners, starts) of its items; whole short items by their number of words
+        samples: list[list] = [[] for _ in SAMPLES]
+        runs: dict[int, list] = {}
         for key, text in items:
             (words,) = word_codes([text])
-            if len(words) < MIN_WORDS:
+            if not len(words):
                 continue
-            found = window_hashes(np.append(words, self.gap()))
-            hashes.append(found)
-            owners.append(np.full(len(words), len(self.items)))
-            starts.append(np.arange(len(words)))
+            codes, number = np.append(words, self.gap()), len(self.items)
             self.items.append(Item(key, words.tolist(), max_share))
-        if not self.items:
-            return
-        joined, self.tables = np.concatenate(hashes, axis=1), []
-        owner, start = np.concatenate(owners), np.concatenate(starts)
-        self.sieve = np.zeros(1 << SIEVE_BITS, bool)
-        for row in joined:
-            order = np.argsort(row, kind="stable")
-            self.tables.append((row[order], owner[order], start[order]))
-            self.sieve[row >> np.uint64(64 - SIEVE_BITS)] = True
+            if len(words) < MIN_WORDS:
+                first = run_hashes(codes, len(words))[:1]
+                runs.setdefault(len(words), []).append((first, np.array([number]), np.array([0])))
+                continue
+            owner, start = np.full(len(words), number), np.arange(len(words))
+            for i, row in enumerate(window_hashes(codes)[: None if len(words) < SHORT_WORDS else -1]):
+                samples[i].append((row, owner, start))
+        self.samples = [self._table(parts) for parts in samples]
+        self.runs = {size: self._table(parts) for size, parts in runs.items()}
+
+    @staticmethod
+    def _table(parts: list[tuple]) -> tuple | None:
+        """(sieve, hashes in order, their owners, their starts)."""
+        if not parts:
+            return None
+        hashes, owners, starts = map(np.concatenate, zip(*parts))
+        order = np.argsort(hashes, kind="stable")
+        sieve = np.zeros(1 << SIEVE_BITS, bool)
+        sieve[hashes >> np.uint64(64 - SIEVE_BITS)] = True
+        return sieve, hashes[order], owners[order], starts[order]
 
     def gap(self) -> np.ndarray:
         """Codes that stand after a text and equal no others, so that no walk beyond its end matches."""
@@ -134,8 +161,13 @@ class Matcher:
         codes = np.concatenate([part for t in texts for part in (t, self.gap())])
         begins = np.cumsum([0, *(len(t) + STEPS for t in texts)])
         candidates = set()
-        for (keys, owner, start), row in zip(self.tables, window_hashes(codes)):
-            maybe = np.flatnonzero(self.sieve[row >> np.uint64(64 - SIEVE_BITS)])
+        rows = [*zip(self.samples, window_hashes(codes))] if any(self.samples) else []
+        rows += [(table, run_hashes(codes, size)) for size, table in self.runs.items()]
+        for table, row in rows:
+            if table is None:
+                continue
+            sieve, keys, owner, start = table
+            maybe = np.flatnonzero(sieve[row >> np.uint64(64 - SIEVE_BITS)])
             low, high = np.searchsorted(keys, row[maybe]), np.searchsorted(keys, row[maybe], "right")
             met = high > low
             text = np.searchsorted(begins, maybe[met], "right") - 1
@@ -152,7 +184,10 @@ class Matcher:
                 continue
             checked.add((text, number, block))
             first = block * item.size - item.allowed
-            edits = item.edits(texts[text][max(0, first) : first + 2 * item.size + 2 * item.allowed].tolist())
+            stretch = texts[text][max(0, first) : first + 2 * item.size + 2 * item.allowed].tolist()
+            if item.lacks_words(stretch):
+                continue
+            edits = item.edits(stretch)
             if edits <= item.allowed:
                 out[text][item.key] = min(edits, out[text].get(item.key, edits))
         return out
