@@ -19,7 +19,7 @@ def test_null_keys_stay_apart_per_side(spark):
     ]
 
 
-@pytest.mark.parametrize("report", [M.join_cardinality_check, M.join_coverage_check])
+@pytest.mark.parametrize("report", [M.join_cardinality_check, M.join_coverage_check, M.join_key_report])
 def test_key_reports_hold_no_sorted_join_in_memory(spark, report):
     plan = report(tables(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan and "Join" not in plan
