@@ -68,6 +68,30 @@ def describe(values: Column, scale: float = 1.0) -> list[Column]:
     ]
 
 
+def describe_counted(value: str, times: str, scale: float = 1.0) -> list[Column]:
+    """The aggregates of :func:`describe` over distinct whole numbers that each occur ``times`` times."""
+    v, n = F.col(value), F.col(times)
+    exact = v.cast("decimal(12,0)")
+    count = F.coalesce(F.sum(F.when(v.isNotNull(), n)), F.lit(0))
+    total = F.sum(v * n)
+    mean = total / count
+    # sums of whole numbers are exact, so nothing is lost in this difference
+    squares = F.sum(exact * exact * n.cast("decimal(12,0)")) * count - total.cast("decimal(19,0)") * total
+    std = F.when(count > 1, F.sqrt(squares.cast("double") / count / (count - 1)))
+    q = F.percentile(v, [0.25, 0.5, 0.75], n)
+    return [
+        count.alias("count"),
+        F.coalesce(F.sum(F.when(v.isNull(), n)), F.lit(0)).alias("null_count"),
+        (F.when(count > 0, mean) / scale).alias("mean"),
+        (std / scale).alias("std"),
+        (F.min(v) / scale).alias("min"),
+        (q[0] / scale).alias("q25"),
+        (q[1] / scale).alias("median"),
+        (q[2] / scale).alias("q75"),
+        (F.max(v) / scale).alias("max"),
+    ]
+
+
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """``(table_name, column_name, null_count)`` for every column, in one scan."""
     pairs = F.array(
