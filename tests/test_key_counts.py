@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rolespan.operators import joins as J
 from rolespan.operators.joins import keyed, paired_counts
 from rolespan.plans import merged as M
 from tests.fixture_roster import tables
@@ -23,3 +24,20 @@ def test_null_keys_stay_apart_per_side(spark):
 def test_key_reports_hold_no_sorted_join_in_memory(spark, report):
     plan = report(tables(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" in plan and "Join" not in plan
+
+
+def test_more_keys_are_counted_in_more_tasks(spark, monkeypatch):
+    numbers = spark.range(1000).selectExpr("id % 900 as k")
+    monkeypatch.setattr(J, "TASK_ROWS", 50)
+    pairs = paired_counts(keyed(numbers, "k"), keyed(numbers.where("k > 0"), "k"), rows=2000)
+    assert pairs.rdd.getNumPartitions() == 40
+    assert pairs.count() == 900
+    assert pairs.where("key = 0").select("left_count", "right_count").collect() == [(2, 0)]
+
+
+@pytest.mark.parametrize("report", [M.join_cardinality_check, M.join_coverage_check, M.join_key_report])
+def test_key_reports_size_their_tasks_by_the_sources(spark, monkeypatch, report):
+    monkeypatch.setattr(J, "TASK_ROWS", 1)
+    t = tables(spark)
+    names, numbers = t.register.count() + t.spans.count(), t.spans.count() + t.records.count()
+    assert report(t).rdd.getNumPartitions() == names + numbers
