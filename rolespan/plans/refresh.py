@@ -36,8 +36,11 @@ def _part(key: Column, parts: int) -> Column:
 
 
 def _replace_parts(df: DataFrame, path: str) -> None:
-    """Overwrite the partitions that ``df`` has rows of, and no others."""
-    writer = df.hint("rebalance", F.col("part")).write.mode("overwrite").partitionBy("part")
+    """Overwrite the partitions that ``df`` has rows of, and no others.
+
+    Each task writes its own file per partition, so the rows are not shuffled once more to write them.
+    """
+    writer = df.write.mode("overwrite").partitionBy("part").option("compression", "zstd")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -86,7 +89,7 @@ def merge_register_batch(
     """
     batch = batch.withColumn("part", _part(reorder_name("name"), parts))
     touched = _touched(spark, root, batch, as_of, parts)
-    batch.hint("rebalance", F.col("part")).write.mode("append").partitionBy("part").parquet(f"{root}/captures")
+    batch.write.mode("append").partitionBy("part").option("compression", "zstd").parquet(f"{root}/captures")
     if not touched:
         return read_roster(spark, root)
 

@@ -81,3 +81,10 @@ def test_a_stopped_merge_is_completed_by_merging_again(spark, scratch, monkeypat
     assert _sorted(RF.merge_register_batch(spark, scratch, batch, t.spans, t.records, FX.AS_OF)) == _sorted(
         prepare_roster(t, FX.AS_OF)
     )
+
+
+def test_partitions_are_written_by_the_tasks_that_hold_the_rows(spark, scratch):
+    rows = spark.range(40, numPartitions=4).withColumn("part", F.lit(3))
+    RF._replace_parts(rows, os.path.join(scratch, "latest"))
+    assert len(_files(scratch)["latest/part=3"]) == 4  # a shuffle by partition would make it one file
+    assert spark.read.parquet(os.path.join(scratch, "latest")).count() == 40
