@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rolespan.operators import joins as J
 from rolespan.operators.joins import keyed, paired_counts
+from rolespan.operators.latest import latest_versions
 from rolespan.plans import merged as M
 from tests.fixture_roster import tables
 
@@ -41,3 +42,21 @@ def test_key_reports_size_their_tasks_by_the_sources(spark, monkeypatch, report)
     t = tables(spark)
     names, numbers = t.register.count() + t.spans.count(), t.spans.count() + t.records.count()
     assert report(t).rdd.getNumPartitions() == names + numbers
+
+
+@pytest.mark.parametrize("often", [1, 300])
+def test_latest_versions_sort_more_rows_in_more_tasks(spark, monkeypatch, often):
+    captures = spark.range(1000).selectExpr(
+        f"if(id < {often}, 'often', nullif(concat('n', id % 900), 'n899')) as k", "id as v", "id % 7 as x"
+    )
+    want = sorted(latest_versions(captures, "k", "v", ["x"]).collect(), key=str)
+    monkeypatch.setattr(J, "TASK_ROWS", 50)
+    latest = latest_versions(captures, "k", "v", ["x"], rows=1000)
+    assert sorted(latest.collect(), key=str) == want
+    assert latest.rdd.getNumPartitions() >= 20
+
+
+def test_frequent_keys_are_those_that_fill_a_task(spark, monkeypatch):
+    monkeypatch.setattr(J, "TASK_ROWS", 50)
+    rows = spark.range(1000).selectExpr("case when id < 50 then 'a' when id < 99 then 'b' when id > 500 then 'c' end as k")
+    assert sorted(J.frequent_keys(rows, "k", 1000)) == ["a", "c"]
