@@ -9,7 +9,7 @@ from rolespan.operators import joins as J
 from rolespan.operators.joins import keyed, paired_counts
 from rolespan.operators.latest import latest_versions
 from rolespan.plans import merged as M
-from tests.fixture_roster import tables
+from tests.fixture_roster import RECORDS, SPANS, tables
 
 
 def test_null_keys_stay_apart_per_side(spark):
@@ -60,3 +60,15 @@ def test_frequent_keys_are_those_that_fill_a_task(spark, monkeypatch):
     monkeypatch.setattr(J, "TASK_ROWS", 50)
     rows = spark.range(1000).selectExpr("case when id < 50 then 'a' when id < 99 then 'b' when id > 500 then 'c' end as k")
     assert sorted(J.frequent_keys(rows, "k", 1000)) == ["a", "c"]
+
+
+def test_sources_are_merged_in_more_tasks_when_they_have_more_rows(spark, monkeypatch):
+    # made-up people: one name on two spans, one number on two life records
+    spans = [*SPANS, (7, "1900–1901", "Oren Falk", "1860–1930")]
+    t = tables(spark, spans=spans, records=[*RECORDS, RECORDS[2]])
+    want = sorted(M.integrate_sources(t).collect())
+    assert [r["number"] for r in want] == [1, 2, 3, 6]
+    monkeypatch.setattr(J, "TASK_ROWS", 1)
+    merged = M.integrate_sources(t)
+    assert sorted(merged.collect()) == want
+    assert merged.rdd.getNumPartitions() == len(spans) + len(RECORDS) + 1
